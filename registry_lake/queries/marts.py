@@ -21,30 +21,9 @@ from registry_lake.registries import (
     FOLLOWUP_FLAGS,
     VACCINATION_KEYS,
 )
+from registry_lake.queries.sql import compact_month_sql, compact_year_sql, date_month_sql, date_year_sql
 from registry_lake.sources.tables import read_table
 
-# SQL fragments for the period rules, reused by the reference SQL below.
-COMPACT_YEAR_SQL = "CASE WHEN regexp_full_match(substr({c}, 1, 4), '[+-]?[0-9]+') THEN TRY_CAST(substr({c}, 1, 4) AS INTEGER) END"
-COMPACT_MONTH_SQL = "CASE WHEN regexp_full_match(substr({c}, 5, 2), '[+-]?[0-9]+') THEN TRY_CAST(substr({c}, 5, 2) AS INTEGER) END"
-DATE_VALUE_SQL = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T].*)?', 's') THEN TRY_CAST(substr({c}, 1, 10) AS DATE) END"
-
-
-def compact_year_sql(c: str) -> str:
-    return COMPACT_YEAR_SQL.format(c=c)
-
-
-def compact_month_sql(c: str) -> str:
-    return COMPACT_MONTH_SQL.format(c=c)
-
-
-def date_year_sql(c: str) -> str:
-    return f"CAST(year({DATE_VALUE_SQL.format(c=c)}) AS INTEGER)"
-
-
-def date_month_sql(c: str) -> str:
-    return f"CAST(month({DATE_VALUE_SQL.format(c=c)}) AS INTEGER)"
-
-
 # ---------------------------------------------------------------------------
 # Encounters per month from the compact period code.
 
