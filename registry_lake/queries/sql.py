@@ -12,7 +12,7 @@ from registry_lake.registries import REGISTRIES
 COMPACT_YEAR_SQL = "CASE WHEN regexp_full_match(substr({c}, 1, 4), '[+-]?[0-9]+') THEN TRY_CAST(substr({c}, 1, 4) AS INTEGER) END"
 COMPACT_MONTH_SQL = "CASE WHEN regexp_full_match(substr({c}, 5, 2), '[+-]?[0-9]+') THEN TRY_CAST(substr({c}, 5, 2) AS INTEGER) END"
 DATE_VALUE_SQL = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T].*)?', 's') THEN TRY_CAST(substr({c}, 1, 10) AS DATE) END"
-NORMALIZED_CODE_SQL = "regexp_replace(upper({c}), '[.\\s\\x1c-\\x1f\\x{{85}}\\x{{a0}}]', '', 'g')"
+NORMALIZED_CODE_SQL = "regexp_replace(upper({c}), '[.\\s\\x0b\\x1c-\\x1f\\x{{85}}\\x{{a0}}\\x{{1680}}\\x{{2000}}-\\x{{200a}}\\x{{2028}}\\x{{2029}}\\x{{202f}}\\x{{205f}}\\x{{3000}}]', '', 'g')"
 
 
 def compact_year_sql(c: str) -> str:
