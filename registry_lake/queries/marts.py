@@ -243,3 +243,18 @@ def encounter_cost_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.sum("_p"), F.lit(0.0)).alias("procedure_total"),
         F.sum(bad).alias("unreadable"),
     )
+
+
+# ---------------------------------------------------------------------------
+# All dashboard tables in one run.
+
+
+def stage_to_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds all 38 dashboard tables from the six stage tables (one read per
+    input) and reports each table's groups and record total."""
+    from registry_lake.plans.marts_job import stage_to_marts as build
+    from registry_lake.registries import REGISTRY_NAMES
+    from registry_lake.session import new_run_root
+
+    stage = {n: read_table(spark, tables_dir, n) for n in REGISTRY_NAMES}
+    return build(spark, stage, f"{new_run_root(spark, 'marts')}/analytic")
