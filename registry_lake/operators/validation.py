@@ -60,12 +60,20 @@ def header_check(lines: DataFrame, sources: Mapping[str, RawSource] = RAW_SOURCE
     )
 
 
-def classify(lines: DataFrame, sources: Mapping[str, RawSource] = RAW_SOURCES, quoted: bool = True) -> DataFrame:
+def classify(
+    lines: DataFrame,
+    sources: Mapping[str, RawSource] = RAW_SOURCES,
+    quoted: bool = True,
+    headers: DataFrame | None = None,
+) -> DataFrame:
     """Data lines with ``fields``, ``n_fields``, ``expected_fields``, ``valid``, ``reason``.
 
     Header lines are removed; every other line is kept, valid or not.
+    ``headers`` (``source, file, header``) defaults to line 1 of each file in
+    ``lines``; an incremental job passes the headers of all files seen so far.
     """
-    headers = checked_broadcast(file_headers(lines).select("source", "file", "header"))
+    known = headers if headers is not None else file_headers(lines)
+    headers = checked_broadcast(known.select("source", "file", "header"))
     joined = lines.join(headers, ["source", "file"], "left")
     data = joined.where(F.col("header").isNull() | (F.col("text") != F.col("header"))).drop("header")
     with_fields = data.withColumns(
