@@ -23,6 +23,21 @@ PERSONS = "Número_de_Personas"
 RECORDS = "Número_de_Atenciones"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's parallelism when its scan has
+    fewer splits than that.
+
+    Grouping sets and unpivots multiply rows before partial aggregation; on a
+    large input (many splits) that work is already spread and nothing
+    changes, but a small file read by one or two tasks would leave the other
+    cores idle.  The split count comes from the plan, so no job runs.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def with_period(df: DataFrame, period_column: str, kind: str, year: str = "anio", month: str = "mes") -> DataFrame:
     """Adds integer ``anio`` and ``mes`` from a compact or date period column."""
     y, m = period_columns(F.col(period_column), kind)
@@ -73,7 +88,7 @@ def variable_mart(
     Every variable sees every row, so each variable's totals sum to the row
     count.  One scan and one aggregation serve all variables.
     """
-    base = with_period(df.select(period_column, *fixed, *variables), period_column, kind)
+    base = with_period(spread(df.select(period_column, *fixed, *variables)), period_column, kind)
     stacked = base.unpivot(
         ["anio", "mes", *fixed], list(variables), "variable", "value"
     )
@@ -112,7 +127,7 @@ def breakdown_mart(
             raise ValueError(f"breakdowns {gid_to_number[gid]} and {number} group by the same keys")
         gid_to_number[gid] = number
     mapping = F.create_map(*[F.lit(x) for kv in gid_to_number.items() for x in kv])
-    base = with_period(df.select(period_column, *dimensions), period_column, kind)
+    base = with_period(spread(df.select(period_column, *dimensions)), period_column, kind)
     agg = base.groupingSets([[F.col(c) for c in s] for s in sets], *columns).agg(
         F.count(F.lit(1)).alias(total), F.grouping_id().alias("_gid")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registry_lake.functions.text import is_blank
+from registry_lake.operators.marts import spread
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def column_profile(df: DataFrame) -> DataFrame:
     only white space.
     """
     cols = [c for c in df.columns]
-    stacked = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot(
+    stacked = spread(df.select(*[F.col(c).cast("string").alias(c) for c in cols])).unpivot(
         [], cols, "column_name", "value"
     )
     per_value = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))

@@ -20,7 +20,7 @@ from registry_lake.registries import (
     FOLLOWUP_FLAGS,
     VACCINATION_KEYS,
 )
-from registry_lake.sinks.parquet import fan_out, overwrite, overwrite_partitions
+from registry_lake.sinks.parquet import fan_out, overwrite, overwrite_partitions, run_concurrently
 
 
 def breakdown_table_name(number: int) -> str:
@@ -58,40 +58,27 @@ def stage_to_marts(spark: SparkSession, stage: dict[str, DataFrame], analytic_ro
     covid_followups, vaccine_doses) to their stage tables; missing ones are
     skipped.
     """
-    reports: list[DataFrame] = []
-
-    def report(name: str, path: str, records: str) -> None:
-        reports.append(
-            spark.read.parquet(path).agg(
-                F.lit(name).alias("mart"),
-                F.count(F.lit(1)).alias("n_groups"),
-                F.coalesce(F.sum(records), F.lit(0)).cast("long").alias("n_records"),
-            )
-        )
+    reports: list[tuple[str, str, str]] = []
+    jobs = []
 
-    if "covid_followups" in stage:
+    def followups() -> list[tuple[str, str, str]]:
         long_df = marts.variable_mart(stage["covid_followups"], "fecharegistro", "date", FOLLOWUP_FLAGS)
         tables = [(f"followups_{v}", v, ["anio", "mes", "value", "total"]) for v in FOLLOWUP_FLAGS]
-        for name, path in fan_out(spark, long_df, "variable", tables, analytic_root).items():
-            report(name, path, "total")
-    if "disease_cases" in stage:
+        return [(n, p, "total") for n, p in fan_out(spark, long_df, "variable", tables, analytic_root).items()]
+
+    def cases() -> list[tuple[str, str, str]]:
         long_df = marts.variable_mart(
             stage["disease_cases"], "fechanotificacion", "date", CASE_VARIABLES, fixed=("edad", "sexo")
         )
         tables = [(f"cases_{v}", v, ["anio", "mes", "edad", "sexo", "value", "total"]) for v in CASE_VARIABLES]
-        for name, path in fan_out(spark, long_df, "variable", tables, analytic_root).items():
-            report(name, path, "total")
-    person_marts = (
-        ("vaccinations", "vaccine_doses", "fechaaplicacion", "date", VACCINATION_KEYS, "idanonimizado"),
-        ("births", "births", "fechanacimiento", "compact", BIRTH_DEATH_KEYS, "personaid"),
-        ("deaths", "deaths", "fechadefuncion", "compact", BIRTH_DEATH_KEYS, "personaid"),
-    )
-    for name, source, period, kind, keys, person in person_marts:
-        if source in stage:
-            path = f"{analytic_root}/{name}"
-            overwrite(marts.monthly_mart(stage[source], period, kind, keys, person=person), path)
-            report(name, path, marts.RECORDS)
-    if "encounters" in stage:
+        return [(n, p, "total") for n, p in fan_out(spark, long_df, "variable", tables, analytic_root).items()]
+
+    def person_mart(name, source, period, kind, keys, person) -> list[tuple[str, str, str]]:
+        path = f"{analytic_root}/{name}"
+        overwrite(marts.monthly_mart(stage[source], period, kind, keys, person=person), path)
+        return [(name, path, marts.RECORDS)]
+
+    def encounters() -> list[tuple[str, str, str]]:
         long_df = marts.breakdown_mart(
             stage["encounters"], "fechaid", "compact", ENCOUNTER_BREAKDOWNS, ENCOUNTER_DIMENSIONS
         )
@@ -99,10 +86,36 @@ def stage_to_marts(spark: SparkSession, stage: dict[str, DataFrame], analytic_ro
             (breakdown_table_name(n), n, ["anio", "mes", *keys, "total"])
             for n, keys in enumerate(ENCOUNTER_BREAKDOWNS, start=1)
         ]
-        for name, path in fan_out(spark, long_df, "breakdown", tables, analytic_root).items():
-            report(name, path, "total")
-    out = reports[0]
-    for r in reports[1:]:
+        return [(n, p, "total") for n, p in fan_out(spark, long_df, "breakdown", tables, analytic_root).items()]
+
+    if "covid_followups" in stage:
+        jobs.append(followups)
+    if "disease_cases" in stage:
+        jobs.append(cases)
+    person_marts = (
+        ("vaccinations", "vaccine_doses", "fechaaplicacion", "date", VACCINATION_KEYS, "idanonimizado"),
+        ("births", "births", "fechanacimiento", "compact", BIRTH_DEATH_KEYS, "personaid"),
+        ("deaths", "deaths", "fechadefuncion", "compact", BIRTH_DEATH_KEYS, "personaid"),
+    )
+    for spec in person_marts:
+        if spec[1] in stage:
+            jobs.append(lambda spec=spec: person_mart(*spec))
+    if "encounters" in stage:
+        jobs.append(encounters)
+    # Inputs are independent: their scans and writes run as concurrent jobs.
+    for written in run_concurrently(jobs, max_workers=4):
+        reports.extend(written)
+    order = {name: i for i, name in enumerate(n for n, _, _ in reports)}
+    frames = [
+        spark.read.parquet(path).agg(
+            F.lit(name).alias("mart"),
+            F.count(F.lit(1)).alias("n_groups"),
+            F.coalesce(F.sum(records), F.lit(0)).cast("long").alias("n_records"),
+        )
+        for name, path, records in sorted(reports, key=lambda r: order[r[0]])
+    ]
+    out = frames[0]
+    for r in frames[1:]:
         out = out.unionByName(r)
     return out
 

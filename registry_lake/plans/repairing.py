@@ -23,7 +23,7 @@ from registry_lake.operators.validation import fields_of, stage_rows
 from registry_lake.plans.layout import LakeLayout
 from registry_lake.registries import RAW_SOURCES, RawSource
 from registry_lake.session import checked_broadcast
-from registry_lake.sinks.parquet import overwrite, overwrite_partitions
+from registry_lake.sinks.parquet import overwrite, overwrite_partitions, run_concurrently
 
 REPAIR_REPORT_SCHEMA = "source string, rejected bigint, repaired bigint, residual bigint"
 
@@ -107,8 +107,9 @@ def repair_to_stage(
     quoted: bool = True,
 ) -> DataFrame:
     """Repairs the stored rejects of each named source; returns the counts."""
-    rows = []
-    for name in source_names:
+    def one(name: str) -> tuple:
         rejects = spark.read.schema(REJECT_SCHEMA).parquet(layout.rejects(name))
-        rows.append((name, *repair_source(spark, rejects, rules, layout, sources[name], batch_id, quoted)))
+        return (name, *repair_source(spark, rejects, rules, layout, sources[name], batch_id, quoted))
+
+    rows = run_concurrently([lambda name=name: one(name) for name in source_names], max_workers=4)
     return spark.createDataFrame(rows, REPAIR_REPORT_SCHEMA)

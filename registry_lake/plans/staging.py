@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from registry_lake.operators.validation import classify, header_check, reject_rows, stage_rows
 from registry_lake.plans.layout import LOAD_BATCH, LakeLayout
 from registry_lake.registries import RAW_SOURCES, RawSource
-from registry_lake.sinks.parquet import overwrite, overwrite_partitions
+from registry_lake.sinks.parquet import overwrite, overwrite_partitions, run_concurrently
 from registry_lake.sources.raw import decode_lines
 
 REPORT_SCHEMA = "source string, files bigint, lines_read bigint, valid bigint, rejected bigint"
@@ -93,12 +93,14 @@ def raw_to_stage(
     :class:`HeaderMismatchError` after the other sources are done.
     """
     present = [r["source"] for r in raw_lines.select("source").distinct().collect()]
-    reports = []
+    jobs = []
     for name in sorted(present):
         if name not in sources:
             continue
         lines = decode_lines(raw_lines.where(F.col("source") == name), sources[name].charset)
-        reports.append(stage_source(spark, lines, layout, sources[name], quoted))
+        jobs.append(lambda lines=lines, src=sources[name]: stage_source(spark, lines, layout, src, quoted))
+    # Sources write separate tables, so they are staged as concurrent jobs.
+    reports = run_concurrently(jobs, max_workers=4)
     failed = [r.source for r in reports if r.status == "header_mismatch"]
     if failed and fail_on_mismatch:
         raise HeaderMismatchError(f"headers differ between files of: {', '.join(failed)}")

@@ -13,7 +13,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,14 +82,26 @@ def fan_out(
     long_path = f"{root}/_long_{label}"
     overwrite(long_df, long_path, partition_by=[label])
     written = spark.read.parquet(long_path)
+    jobs = []
     paths = {}
     for name, value, columns in tables:
         path = f"{root}/{name}"
-        overwrite(written.where(F.col(label) == F.lit(value)).select(*columns), path)
+        part = written.where(F.col(label) == F.lit(value)).select(*columns)
+        jobs.append(lambda part=part, path=path: overwrite(part, path))
         paths[name] = path
+    run_concurrently(jobs)
     return paths
 
 
+def run_concurrently(jobs: Sequence[Callable[[], object]], max_workers: int = 8) -> list[object]:
+    """Runs independent Spark actions from driver threads so their (small)
+    jobs share the cluster instead of queuing one after another."""
+    if len(jobs) <= 1:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(jobs))) as pool:
+        return [f.result() for f in [pool.submit(job) for job in jobs]]
+
+
 def file_row_counts(spark: SparkSession, path: str) -> DataFrame:
     """``(file, rows)`` of every data file of a written Parquet table."""
     return (
