@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,7 +80,8 @@ def fan_out(
     is then written from its own partition, so the input of ``long_df`` is
     scanned a single time however many tables there are.
     """
-    long_path = f"{root}/_long_{label}"
+    # A fresh staging folder per call, so concurrent fan-outs never share one.
+    long_path = f"{root}/_long_{label}_{uuid.uuid4().hex[:12]}"
     overwrite(long_df, long_path, partition_by=[label])
     written = spark.read.parquet(long_path)
     jobs = []

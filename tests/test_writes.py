@@ -51,3 +51,18 @@ def test_duplicate_code_mapping_refused(spark):
     mapping = spark.createDataFrame([("A00", "x"), ("A00", "y"), ("B01", "z")], "code string, category string")
     with pytest.raises(DuplicateCodeError):
         require_unique_codes(mapping)
+
+
+def test_stage_to_marts_totals(spark, small):
+    from registry_lake.queries.marts import stage_to_marts
+
+    inputs = {
+        "followups": "covid_followups", "cases": "disease_cases", "vaccinations": "vaccine_doses",
+        "births": "births", "deaths": "deaths", "encounters": "encounters",
+    }
+    rows = stage_to_marts(spark, small).collect()
+    assert len(rows) == 38 and len({r["mart"] for r in rows}) == 38
+    for r in rows:
+        table = next(t for prefix, t in inputs.items() if r["mart"].startswith(prefix))
+        assert r["n_records"] == spark.read.parquet(f"{small}/{table}.parquet").count()
+        assert 0 < r["n_groups"] <= r["n_records"]
