@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registry_lake.llm.sketch import cell_levels
@@ -29,7 +29,7 @@ from registry_lake.operators.graph import connected_components
 
 FRAGMENTS = 8
 # Longs of the parity signature, whose differing bits never outnumber the differing shingles.
-SIGNATURE = 8
+SIGNATURE = 4
 
 
 def _signature(tokens: np.ndarray) -> np.ndarray:
@@ -62,21 +62,26 @@ def _entries(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.mapInPandas(run, schema)
 
 
-def _possible(percent: int):
-    """What two entries ``l`` and ``r`` of one shingle must meet; no link fails it.
+def _candidates(left: DataFrame, right: DataFrame, same: Column, percent: int) -> DataFrame:
+    """Pairs ``(a, b, n_a, n_b)`` of rows for one shingle that may link; every link that shares all its rows here is one.
 
     A link needs an overlap of p / (100 + p) of both sizes together.  That
-    bounds the ratio of the sizes, what may follow the shared shingle in the
-    global order, and the number of differing bits of the signatures.
+    bounds the ratio of the sizes and the number of differing bits of the
+    signatures.  It also says how many shingles the first fragments share at
+    least, as no more than the rest of a document can follow.
     """
     both = F.col("l.n") + F.col("r.n")
-    rest = F.least(F.col("l.n") - F.col("l.pos"), F.col("r.n") - F.col("r.pos"))
     differing = sum(F.bit_count(F.col(f"l.s{k}").bitwiseXOR(F.col(f"r.s{k}"))) for k in range(SIGNATURE))
-    return (
-        (100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n"))
-        & ((100 + percent) * rest >= percent * both)
+    possible = (
+        (F.col("l.doc_id") < F.col("r.doc_id"))
+        & (100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n"))
         & ((100 + percent) * differing <= (100 - percent) * both)
     )
+    pairs = left.alias("l").join(right.alias("r"), (F.col("l.token") == F.col("r.token")) & same & possible)
+    keys = (F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"), F.col("l.n").alias("n_a"), F.col("r.n").alias("n_b"))
+    rest = F.ceil(percent * F.greatest("n_a", "n_b") / 100) - 1
+    enough = (100 + percent) * (F.col("shared") + rest) >= percent * (F.col("n_a") + F.col("n_b"))
+    return pairs.groupBy(*keys).agg(F.count("*").alias("shared")).where(enough).drop("shared")
 
 
 def _links(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -115,33 +120,23 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int
     classes = entries.where("n > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class"))
     kept = entries.join(classes.select(F.col("class").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
-    tokens = kept.where("n > 0").select("doc_id", "n", F.posexplode("tokens").alias("pos", "token"))
+    tokens = kept.where("n > 0").select("doc_id", "n", F.explode("tokens").alias("token"))
     again = tokens.groupBy("token").agg(F.count("*").alias("times")).where("times > 1").select("token")
     signed = kept.select("doc_id", *(F.col("signature")[k].alias(f"s{k}") for k in range(SIGNATURE)))
     shared = stored(tokens.join(again, "token").join(signed, "doc_id"), "shared")
 
-    pair = (F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"), F.col("l.n").alias("n_a"), F.col("r.n").alias("n_b"))
-    row = F.struct("doc_id", "n", "pos", *(f"s{k}" for k in range(SIGNATURE)))
+    row = F.struct("doc_id", "n", *(f"s{k}" for k in range(SIGNATURE)))
     size = F.floor(F.log(F.col("n")) / F.log(F.lit(100 / percent)))
     hubs = shared.groupBy("token", size.alias("size")).agg(F.min(row).alias("hub")).select("token", "size", "hub.*")
-    stars = hubs.alias("l").join(
-        shared.withColumn("size", size).alias("r"),
-        (F.col("l.token") == F.col("r.token")) & (F.col("l.size") == F.col("r.size")) & (F.col("l.doc_id") < F.col("r.doc_id")) & _possible(percent),
-    )
-    near = stored(_links(stored(stars.select(*pair).distinct(), "stars"), docs, width, percent), "star-links")
+    stars = _candidates(hubs, shared.withColumn("size", size), F.col("l.size") == F.col("r.size"), percent)
+    near = stored(_links(stored(stars, "stars"), docs, width, percent), "star-links")
     joined = connected_components(near, "a", "b").select(F.col("node").alias("doc_id"), "component")
 
     placed = shared.join(joined, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     open_tokens = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("token")
     apart = placed.join(open_tokens, "token", "left_semi")
-    crossing = apart.alias("l").join(
-        apart.alias("r"),
-        (F.col("l.token") == F.col("r.token"))
-        & (F.col("l.doc_id") < F.col("r.doc_id"))
-        & (F.col("l.component") != F.col("r.component"))
-        & _possible(percent),
-    )
-    far = _links(stored(crossing.select(*pair).distinct(), "crossing"), docs, width, percent)
+    crossing = _candidates(apart, apart, F.col("l.component") != F.col("r.component"), percent)
+    far = _links(stored(crossing, "crossing"), docs, width, percent)
     components = connected_components(near.unionByName(far), "a", "b").select(F.col("node").alias("class"), "component")
 
     member = entries.select("doc_id", F.col("n").alias("n_shingles"), "set_a", "set_b").join(classes, ["set_a", "set_b"], "left")

@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CELL_BITS = 22
+CELL_BITS = 20
 # Counts travel in this many slices, which are summed in parallel.
 SLICES = 64
 
