@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,6 +26,10 @@ from tokenizers import Tokenizer
 
 # How byte-level vocabularies split texts into words before any merge.
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same for texts that hold no character outside Latin script and common marks, which is faster.
+_LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
+_LATIN_WORD = re.compile(f" ?[{_LETTERS}]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[^\\s0-9{_LETTERS}]+|\\s+(?!\\S)|\\s+")
+_NOT_LATIN = re.compile("[^\t-\r -~\xa0-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]")
 TABLE_WORDS = 100_000
 
 
@@ -35,15 +39,19 @@ def vocabulary(path: str | None = None) -> str:
         return f.read()
 
 
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, np.int32).tobytes()
+
+
 class _Words(dict):
-    """Ids by word; a word that is not in the table is encoded when it first occurs."""
+    """Packed ids by word; a word that is not in the table is encoded when it first occurs."""
 
-    def __init__(self, table: dict[str, tuple[int, ...]], tokenizer: Tokenizer):
+    def __init__(self, table: dict[str, bytes], tokenizer: Tokenizer):
         super().__init__(table)
         self._encode = tokenizer.encode
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = self[word] = tuple(self._encode(word, add_special_tokens=False).ids)
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = _packed(self._encode(word, add_special_tokens=False).ids)
         return ids
 
 
@@ -65,7 +73,7 @@ def _splitter(model: str) -> tuple[regex.Pattern, regex.Pattern]:
 def _words(text: str, patterns: tuple[regex.Pattern, regex.Pattern]) -> list[str]:
     special, word = patterns
     if not special.search(text):
-        return word.findall(text)
+        return (word if _NOT_LATIN.search(text) else _LATIN_WORD).findall(text)
     out, end = [], 0
     for m in special.finditer(text):
         out += [*word.findall(text[end : m.start()]), m.group()]
@@ -73,8 +81,8 @@ def _words(text: str, patterns: tuple[regex.Pattern, regex.Pattern]) -> list[str
     return out + word.findall(text[end:])
 
 
-def word_table(docs: DataFrame, model: str, words: int = TABLE_WORDS) -> dict[str, tuple[int, ...]]:
-    """The ids of the ``words`` most frequent distinct words of all texts."""
+def word_table(docs: DataFrame, model: str, words: int = TABLE_WORDS) -> dict[str, bytes]:
+    """The packed ids of the ``words`` most frequent distinct words of all texts."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         patterns, seen = _splitter(model), Counter()
@@ -89,13 +97,13 @@ def word_table(docs: DataFrame, model: str, words: int = TABLE_WORDS) -> dict[st
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(model)
         for b in batches:
-            yield b.assign(ids=[tokenizer.encode(w, add_special_tokens=False).ids for w in b["word"]])
+            yield b.assign(ids=[_packed(tokenizer.encode(w, add_special_tokens=False).ids) for w in b["word"]])
 
     counted = docs.where("text != ''").select("text").mapInPandas(count, "word string, n long")
     # A word seen once saves nothing, and one of great length would break the bound of the table.
     often = counted.where(F.length("word") <= 64).groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
     top = often.orderBy(F.desc("n"), "word").limit(words).select("word").repartition(8)
-    return {r["word"]: tuple(r["ids"]) for r in top.mapInPandas(encode, "word string, ids array<int>").collect()}
+    return {r["word"]: bytes(r["ids"]) for r in top.mapInPandas(encode, "word string, ids binary").collect()}
 
 
 def encoded(docs: DataFrame, model: str, words: int = TABLE_WORDS) -> DataFrame:
@@ -114,7 +122,7 @@ def encoded(docs: DataFrame, model: str, words: int = TABLE_WORDS) -> DataFrame:
         for texts in columns:
             out = []
             for text in texts:
-                out.append(np.fromiter(chain.from_iterable(map(known.__getitem__, _words(text or "", patterns))), np.int32))
+                out.append(np.frombuffer(b"".join(map(known.__getitem__, _words(text or "", patterns))), np.int32))
                 if len(known) > held + 2 * TABLE_WORDS:
                     known = _Words(table, tokenizer)
             yield pd.Series(out)
@@ -133,11 +141,10 @@ def decoded(rows: DataFrame, model: str) -> DataFrame:
     byte_of = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in set(plain))}
     pieces = {i: bytes(byte_of[c] for c in piece) for piece, i in described["model"]["vocab"].items()}
     pieces |= {t["id"]: t["content"].encode() for t in described["added_tokens"]}
-    shared = rows.sparkSession.sparkContext.broadcast([pieces.get(i, b"") for i in range(max(pieces, default=-1) + 1)])
+    shared = rows.sparkSession.sparkContext.broadcast(np.array([pieces.get(i, b"") for i in range(max(pieces, default=-1) + 1)], object))
 
     def run(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        piece = shared.value.__getitem__
         for ids in columns:
-            yield pd.Series([b"".join(map(piece, () if x is None else x.tolist())).decode("utf-8", "replace") for x in ids])
+            yield pd.Series([b"".join([] if x is None else shared.value[x].tolist()).decode("utf-8", "replace") for x in ids])
 
     return rows.withColumn("decoded", F.pandas_udf(run, "string")("ids"))
