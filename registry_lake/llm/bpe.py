@@ -3,7 +3,7 @@
 Texts are split into words in Spark.  The most frequent distinct words of the
 corpus are encoded once each; their table has a fixed number of rows and is
 broadcast, and every text joins its ids by position.  Words outside the table
-are encoded once per batch of texts, so the result never depends on the bound.
+are encoded when they occur and kept for a while, so the result never depends on the bound.
 Decoding joins ids to their pieces of bytes, of which a vocabulary has a fixed
 number.
 """
@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,11 +25,9 @@ from tokenizers import Tokenizer
 
 # How byte-level vocabularies split texts into words before any merge.
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The same for texts that hold no character outside Latin script and common marks, which is faster.
-_LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
-_LATIN_WORD = re.compile(f" ?[{_LETTERS}]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[^\\s0-9{_LETTERS}]+|\\s+(?!\\S)|\\s+")
-_NOT_LATIN = re.compile("[^\t-\r -~\xa0-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]")
-TABLE_WORDS = 100_000
+TABLE_WORDS = 250_000
+# So many words are kept beside a table before they are forgotten.
+OTHER_WORDS = 100_000
 
 
 def vocabulary(path: str | None = None) -> str:
@@ -73,7 +70,7 @@ def _splitter(model: str) -> tuple[regex.Pattern, regex.Pattern]:
 def _words(text: str, patterns: tuple[regex.Pattern, regex.Pattern]) -> list[str]:
     special, word = patterns
     if not special.search(text):
-        return (word if _NOT_LATIN.search(text) else _LATIN_WORD).findall(text)
+        return word.findall(text)
     out, end = [], 0
     for m in special.finditer(text):
         out += [*word.findall(text[end : m.start()]), m.group()]
@@ -89,7 +86,7 @@ def word_table(docs: DataFrame, model: str, words: int = TABLE_WORDS) -> dict[st
         for b in batches:
             for text in b["text"]:
                 seen.update(_words(text, patterns))
-                if len(seen) > 4 * TABLE_WORDS:
+                if len(seen) > 4 * OTHER_WORDS:
                     yield pd.DataFrame(seen.items(), columns=["word", "n"])
                     seen.clear()
         yield pd.DataFrame(seen.items(), columns=["word", "n"])
@@ -123,7 +120,7 @@ def encoded(docs: DataFrame, model: str, words: int = TABLE_WORDS) -> DataFrame:
             out = []
             for text in texts:
                 out.append(np.frombuffer(b"".join(map(known.__getitem__, _words(text or "", patterns))), np.int32))
-                if len(known) > held + 2 * TABLE_WORDS:
+                if len(known) > held + OTHER_WORDS:
                     known = _Words(table, tokenizer)
             yield pd.Series(out)
 
