@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registry_lake.llm.sample import bounded_sample
@@ -34,7 +34,7 @@ def candidates(docs: DataFrame) -> DataFrame:
     docs = docs.where("text is not null").select("doc_id", F.split(F.col("text").cast("string"), r"\s+").alias("words"))
     spots = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: (F.length(F.get("words", i)) >= 18) & F.get("words", i).rlike(CANDIDATE))
 
-    def word(i):
+    def word(i: Column) -> Column:
         return F.coalesce(F.get("words", i), F.lit(""))
 
     found = F.transform(spots, lambda i: F.struct(i.alias("word_no"), word(i).alias("word"), F.concat_ws(" ", word(i - 2), word(i - 1), word(i)).alias("around")))
@@ -50,9 +50,9 @@ def _dictionary(docs: DataFrame) -> DataFrame:
     return frequent.select(_triples("word").alias("triple")).select(F.explode("triple").alias("triple")).distinct()
 
 
-def _triples(column: str):
-    letters = F.regexp_replace(F.lower(F.col(column)), "[^a-z]+", "")
-    return F.when(F.length(letters) >= 3, F.transform(F.sequence(F.lit(1), F.length(letters) - 2), lambda i: letters.substr(i, F.lit(3)))).otherwise(F.array())
+def _triples(column: str) -> Column:
+    """All overlapping triples of the letters of a column."""
+    return F.regexp_extract_all(F.regexp_replace(F.lower(F.col(column)), "[^a-z]+", ""), F.lit("(?=([a-z]{3}))"), F.lit(1))
 
 
 def described(found: DataFrame, docs: DataFrame) -> DataFrame:
