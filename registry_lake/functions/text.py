@@ -31,16 +31,26 @@ def _plain_pattern(separator: str) -> str:
     return r"\Q" + separator + r"\E" if separator != "\\" else re.escape(separator)
 
 
-def _quoted_pattern(separator: str) -> str:
-    return _plain_pattern(separator) + r'(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# Stands for a separator outside quotes while a line is split; no single-byte charset has it.
+_MARK = "\ue000"
 
 
 def split_fields(text: Column, separator: str, quoted: bool = True) -> Column:
-    """Array of raw field texts (quotes kept), trailing empty fields included."""
+    """Array of raw field texts (quotes kept), trailing empty fields included.
+
+    With ``quoted``, a separator counts only if an even number of quotes
+    follows it.  The text is cut at its quotes, so the work is linear in its
+    length however many quoted fields it has.
+    """
     plain = F.split(text, F.lit(_plain_pattern(separator)), -1)
     if not quoted:
         return plain
-    return F.when(F.instr(text, '"') > 0, F.split(text, F.lit(_quoted_pattern(separator)), -1)).otherwise(plain)
+    pieces = F.split(text, '"', -1)
+    outside = F.transform(
+        pieces,
+        lambda piece, at: F.when((F.size(pieces) - at) % 2 == 1, F.replace(piece, F.lit(separator), F.lit(_MARK))).otherwise(piece),
+    )
+    return F.when(F.instr(text, '"') > 0, F.split(F.array_join(outside, '"'), _MARK, -1)).otherwise(plain)
 
 
 def field_count(text: Column, separator: str, quoted: bool = True) -> Column:

@@ -20,7 +20,7 @@ from registry_lake.registries import (
     FOLLOWUP_FLAGS,
     VACCINATION_KEYS,
 )
-from registry_lake.sinks.parquet import fan_out, overwrite, overwrite_partitions, run_concurrently
+from registry_lake.sinks.parquet import fan_out, overwrite, replace_partitions, run_concurrently
 
 
 def breakdown_table_name(number: int) -> str:
@@ -127,10 +127,12 @@ def refresh_monthly_count(
 
     With ``years`` given, only those years are recomputed from ``stage`` and
     only their partitions are replaced; every other stored year, the NULL-year
-    groups included, keeps its rows.  Rerunning gives the same table.
+    groups included, keeps its rows.  A chosen year without rows in ``stage``
+    has none in the mart afterwards.  Rerunning gives the same table.
     """
     mart = marts.monthly_count(stage, "fechaid", "compact")
     if years is None:
         overwrite(mart, mart_path, partition_by=["anio"])
         return
-    overwrite_partitions(mart.where(F.col("anio").isin(list(years))), mart_path, ["anio"])
+    chosen = F.col("anio").isin(list(years))
+    replace_partitions(mart.where(chosen), mart_path, ["anio"], chosen)

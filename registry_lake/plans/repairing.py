@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from registry_lake.functions.text import strip_outer_space
 from registry_lake.operators.validation import fields_of, stage_rows
-from registry_lake.plans.layout import LakeLayout
+from registry_lake.plans.layout import LOADED, LakeLayout
 from registry_lake.registries import RAW_SOURCES, RawSource
 from registry_lake.session import checked_broadcast
-from registry_lake.sinks.parquet import overwrite, overwrite_partitions, run_concurrently
+from registry_lake.sinks.parquet import overwrite, replace_partitions, run_concurrently
 
 REPAIR_REPORT_SCHEMA = "source string, rejected bigint, repaired bigint, residual bigint"
 
@@ -76,7 +76,7 @@ def repair_source(
     quoted: bool = True,
 ) -> tuple[int, int, int]:
     """Repairs one source's rejects: appends repaired rows to its stage table
-    under ``batch_id`` (rerunning the batch replaces, never duplicates) and
+    under ``batch_id``, in place of all that earlier repairs added, and
     overwrites its residual table, even when empty.  Returns
     ``(rejected, repaired, residual)``."""
     checked = repair_lines(rejects, rules, {source.name: source}, quoted)
@@ -87,13 +87,13 @@ def repair_source(
     )
     overwrite(residual, layout.residual(source.name))
     rejected, repaired = int(obs.get.get("rejected", 0)), int(obs.get.get("repaired", 0))
-    if repaired > 0:
-        rows = stage_rows(
-            checked.where(F.col("ok")), source.columns, keep=["file"]
-        )
-        overwrite_partitions(
-            rows.withColumn("batch", F.lit(batch_id)), layout.stage(source.stage_table), ["file", "batch"]
-        )
+    rows = stage_rows(checked.where(F.col("ok")), source.columns, keep=["file"])
+    replace_partitions(
+        rows.withColumn("batch", F.lit(batch_id)),
+        layout.stage(source.stage_table),
+        ["file", "batch"],
+        ~F.col("batch").cast("string").rlike(LOADED),
+    )
     return rejected, repaired, rejected - repaired
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from registry_lake.operators.validation import classify, header_check, reject_rows, stage_rows
 from registry_lake.plans.layout import LOAD_BATCH, LakeLayout
 from registry_lake.registries import RAW_SOURCES, RawSource
-from registry_lake.sinks.parquet import overwrite, overwrite_partitions, run_concurrently
+from registry_lake.sinks.parquet import overwrite, replace_partitions, run_concurrently
 from registry_lake.sources.raw import decode_lines
 
 REPORT_SCHEMA = "source string, files bigint, lines_read bigint, valid bigint, rejected bigint"
@@ -124,8 +124,8 @@ def restage_file(
 
     The re-delivery is validated first: its header must equal
     ``expected_header`` and it must hold at least one valid line, otherwise
-    nothing is written and the previous rows stay.  The replacement is a
-    dynamic partition overwrite, so rerunning it gives the same table.
+    nothing is written and the previous rows stay.  Rows that repairs of the
+    old delivery added go too.  Rerunning gives the same table.
     """
     lines = decode_lines(raw_lines, source.charset)
     only = {source.name: source}
@@ -137,9 +137,10 @@ def restage_file(
     read, valid = int(counts["read"]), int(counts["valid"] or 0)
     if valid == 0:
         return SourceReport(source.name, len(headers), read, 0, read, "no_valid_rows")
-    overwrite_partitions(reject_rows(classified), layout.rejects(source.name), ["file"])
+    same_files = F.col("file").isin([h["file"] for h in headers])
+    replace_partitions(reject_rows(classified), layout.rejects(source.name), ["file"], same_files)
     rows = stage_rows(classified.where(F.col("valid")), source.columns, keep=["file"])
-    overwrite_partitions(
-        rows.withColumn("batch", F.lit(LOAD_BATCH)), layout.stage(source.stage_table), ["file", "batch"]
+    replace_partitions(
+        rows.withColumn("batch", F.lit(LOAD_BATCH)), layout.stage(source.stage_table), ["file", "batch"], same_files
     )
     return SourceReport(source.name, len(headers), read, valid, read - valid, "restaged")

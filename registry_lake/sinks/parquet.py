@@ -4,6 +4,8 @@
 * ``overwrite_partitions`` replaces only the partitions present in the new
   rows (dynamic partition overwrite), so a batch or a year can be rebuilt
   alone and a rerun of the same batch adds nothing.
+* ``replace_partitions`` also empties the partitions that are to be replaced
+  and get no new rows.
 * ``write_capped`` caps rows per file and refuses an existing path unless
   asked to replace it.
 * ``write_sized`` writes ``max(1, rows x columns x bytes_per_cell // target)``
@@ -16,8 +18,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIB = 1 << 20
@@ -40,6 +44,38 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a Parquet table; any error but a missing one is raised."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], replaced: Column) -> None:
+    """Makes ``df`` all that the table holds where ``replaced``, a condition on partition columns, is true.
+
+    Partitions that get no new rows are emptied, after the new rows are
+    written; what does not meet the condition stays as it was.
+    """
+    spark = df.sparkSession
+
+    def files() -> set[str]:
+        if not table_exists(spark, path):
+            return set()
+        found = spark.read.parquet(path).where(replaced).select("_metadata.file_path").distinct()
+        return {r["file_path"] for r in found.collect()}
+
+    before = files()
+    overwrite_partitions(df, path, partition_by)
+    left = {unquote(f.rsplit("/", 1)[0]) for f in before & files()}
+    nothing = spark.createDataFrame([], df.drop(*partition_by).schema)
+    run_concurrently([lambda folder=folder: overwrite(nothing, folder) for folder in sorted(left)])
+
+
 def rows_per_file_cap(target_mib: int, bytes_per_row: int = 128) -> int:
     """Rows per file for a size target at an assumed row width (32 MiB -> 262,144)."""
     return max(1, target_mib * MIB // bytes_per_row)

@@ -37,7 +37,8 @@ def read_text_lines(spark: SparkSession, paths: Sequence[str], source: str) -> D
     """
     df = spark.read.option("lineSep", "\n").text(list(paths))
     tagged = df.select(
-        F.col("_metadata.file_path").alias("file"),
+        # The listing encodes blanks and other characters, but writes a plus as it is.
+        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
         F.col("value").cast("binary").alias("line"),
