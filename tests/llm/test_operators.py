@@ -93,7 +93,8 @@ def test_benchmark_passages_are_found_with_edits(spark, docs, nothing):
         items.append((i, prose(100 + i, 30)))
         chars = list(" ".join(items[-1][1].split()))
         for _ in range(len(chars) // 10 - 1):
-            chars[pick.randrange(len(chars))] = pick.choice(["", "z", "yy"])
+            k = pick.randrange(len(chars))
+            chars[k] = pick.choice(["", "z", chars[k] + "y"])
         rows.append((1000 + i, prose(200 + i, 50) + "\n" + "".join(chars).upper() + " " + prose(300 + i, 50)))
     benchmark = spark.createDataFrame([*items, (98, "short"), (99, None)], "item_id long, text string")
     found = decontamination.contaminated(docs.select("doc_id", "text").unionByName(spark.createDataFrame(rows, "doc_id long, text string")), benchmark)
