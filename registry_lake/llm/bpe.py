@@ -25,9 +25,9 @@ from tokenizers import Tokenizer
 
 # How byte-level vocabularies split texts into words before any merge.
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TABLE_WORDS = 250_000
+TABLE_WORDS = 150_000
 # So many words are kept beside a table before they are forgotten.
-OTHER_WORDS = 100_000
+OTHER_WORDS = 50_000
 
 
 def vocabulary(path: str | None = None) -> str:
