@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,11 +24,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from registry_lake.llm.texts import in_pieces
+
 # How byte-level vocabularies split texts into words before any merge.
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same for the standard library's expressions, which take half the time but class some characters otherwise.
+PLAIN_WORD = r"""'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
 TABLE_WORDS = 150_000
 # So many words are kept beside a table before they are forgotten.
 OTHER_WORDS = 50_000
+# Results leave a task in pieces of about this many characters or ids.
+PIECE = 1 << 22
 
 
 def vocabulary(path: str | None = None) -> str:
@@ -60,32 +67,49 @@ def _tokenizer(model: str) -> Tokenizer:
     return tokenizer
 
 
-@lru_cache(1)
-def _splitter(model: str) -> tuple[regex.Pattern, regex.Pattern]:
-    """Patterns of special tokens and of words; special tokens in a text are words of their own, and nothing merges across them."""
-    special = sorted((t["content"] for t in json.loads(model)["added_tokens"]), key=len, reverse=True)
-    return regex.compile("|".join(f"({regex.escape(t)})" for t in special) if special else r"(?!)"), regex.compile(WORD)
+def _special(model: str) -> str:
+    """A pattern of the special tokens; in a text they are words of their own, and nothing merges across them."""
+    tokens = sorted((t["content"] for t in json.loads(model)["added_tokens"]), key=len, reverse=True)
+    return "|".join(map(re.escape, tokens)) or r"(?!)"
+
+
+class _Splitter:
+    """Splits texts into words and special tokens."""
 
+    def __init__(self, special: str):
+        every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+        unlike: set[str] = set()
+        for exact, plain in ((r"\p{L}", r"[^\W\d_]"), (r"\p{N}", r"\d"), (r"\s", r"\s")):
+            unlike |= set(regex.findall(exact, every)) ^ set(re.findall(plain, every))
+        self._special = re.compile(special)
+        self._exact, self._plain = regex.compile(WORD), re.compile(PLAIN_WORD)
+        self._unlike = re.compile(f"[{re.escape(''.join(sorted(unlike)))}\U00010000-\U0010ffff]")
 
-def _words(text: str, patterns: tuple[regex.Pattern, regex.Pattern]) -> list[str]:
-    special, word = patterns
-    if not special.search(text):
-        return word.findall(text)
-    out, end = [], 0
-    for m in special.finditer(text):
-        out += [*word.findall(text[end : m.start()]), m.group()]
-        end = m.end()
-    return out + word.findall(text[end:])
+    def __call__(self, text: str) -> list[str]:
+        word = self._exact if self._unlike.search(text) else self._plain
+        if not self._special.search(text):
+            return word.findall(text)
+        out, end = [], 0
+        for m in self._special.finditer(text):
+            out += [*word.findall(text[end : m.start()]), m.group()]
+            end = m.end()
+        return out + word.findall(text[end:])
+
+
+@lru_cache(1)
+def _splitter(special: str) -> _Splitter:
+    return _Splitter(special)
 
 
 def word_table(docs: DataFrame, model: str, words: int = TABLE_WORDS) -> dict[str, bytes]:
     """The packed ids of the ``words`` most frequent distinct words of all texts."""
+    special = _special(model)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        patterns, seen = _splitter(model), Counter()
+        split, seen = _splitter(special), Counter()
         for b in batches:
             for text in b["text"]:
-                seen.update(_words(text, patterns))
+                seen.update(split(text))
                 if len(seen) > 4 * OTHER_WORDS:
                     yield pd.DataFrame(seen.items(), columns=["word", "n"])
                     seen.clear()
@@ -110,19 +134,21 @@ def encoded(docs: DataFrame, model: str, words: int = TABLE_WORDS) -> DataFrame:
     tokens, truncation or padding.  An existing column ``ids`` is replaced.
     """
     docs = docs.withColumn("text", F.col("text").cast("string"))
-    shared = docs.sparkSession.sparkContext.broadcast((model, word_table(docs, model, words)))
+    shared, special = docs.sparkSession.sparkContext.broadcast((model, word_table(docs, model, words))), _special(model)
 
     def run(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model, table = shared.value
-        patterns, tokenizer = _splitter(model), _tokenizer(model)
+        split, tokenizer = _splitter(special), _tokenizer(model)
         known, held = _Words(table, tokenizer), len(table)
         for texts in columns:
-            out = []
-            for text in texts:
-                out.append(np.frombuffer(b"".join(map(known.__getitem__, _words(text or "", patterns))), np.int32))
-                if len(known) > held + OTHER_WORDS:
-                    known = _Words(table, tokenizer)
-            yield pd.Series(out)
+            texts = texts.fillna("")
+            for piece in in_pieces(texts.str.len(), PIECE):
+                out = []
+                for text in texts.iloc[piece]:
+                    out.append(np.frombuffer(b"".join(map(known.__getitem__, split(text))), np.int32))
+                    if len(known) > held + OTHER_WORDS:
+                        known = _Words(table, tokenizer)
+                yield pd.Series(out)
 
     return docs.withColumn("ids", F.pandas_udf(run, "array<int>")("text"))
 
@@ -142,6 +168,7 @@ def decoded(rows: DataFrame, model: str) -> DataFrame:
 
     def run(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for ids in columns:
-            yield pd.Series([b"".join([] if x is None else shared.value[x].tolist()).decode("utf-8", "replace") for x in ids])
+            for piece in in_pieces(np.array([0 if x is None else len(x) for x in ids]), PIECE):
+                yield pd.Series([b"".join([] if x is None else shared.value[x].tolist()).decode("utf-8", "replace") for x in ids.iloc[piece]])
 
     return rows.withColumn("decoded", F.pandas_udf(run, "string")("ids"))
