@@ -4,8 +4,8 @@ Texts are split into words in Spark.  The most frequent distinct words of the
 corpus are encoded once each; their table has a fixed number of rows and is
 broadcast, and every text joins its ids by position.  Words outside the table
 are encoded when they occur and kept for a while, so the result never depends on the bound.
-Decoding joins ids to their pieces of bytes, of which a vocabulary has a fixed
-number.
+Decoding looks ids up in the pieces of bytes, of which a vocabulary has a fixed
+number, by SQL functions.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ PLAIN_WORD = r"""'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\
 TABLE_WORDS = 150_000
 # So many words are kept beside a table before they are forgotten.
 OTHER_WORDS = 50_000
-# Results leave a task in pieces of about this many characters or ids.
+# Results leave a task in pieces of about this many characters.
 PIECE = 1 << 22
 
 
@@ -161,14 +161,10 @@ def decoded(rows: DataFrame, model: str) -> DataFrame:
     described = json.loads(model)
     # Byte-level vocabularies write printable Latin-1 bytes as themselves and the others from code 256 on.
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    byte_of = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in set(plain))}
-    pieces = {i: bytes(byte_of[c] for c in piece) for piece, i in described["model"]["vocab"].items()}
-    pieces |= {t["id"]: t["content"].encode() for t in described["added_tokens"]}
-    shared = rows.sparkSession.sparkContext.broadcast(np.array([pieces.get(i, b"") for i in range(max(pieces, default=-1) + 1)], object))
-
-    def run(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for ids in columns:
-            for piece in in_pieces(np.array([0 if x is None else len(x) for x in ids]), PIECE):
-                yield pd.Series([b"".join([] if x is None else shared.value[x].tolist()).decode("utf-8", "replace") for x in ids.iloc[piece]])
-
-    return rows.withColumn("decoded", F.pandas_udf(run, "string")("ids"))
+    byte_of = {chr(b): chr(b) for b in plain} | {chr(256 + k): chr(b) for k, b in enumerate(b for b in range(256) if b not in set(plain))}
+    pieces = {i: "".join(byte_of[c] for c in piece) for piece, i in described["model"]["vocab"].items()}
+    pieces |= {t["id"]: t["content"].encode().decode("latin-1") for t in described["added_tokens"]}
+    # One constant array, by id; each character stands for a byte.
+    table = F.from_json(F.lit(json.dumps([pieces.get(i, "") for i in range(max(pieces, default=-1) + 1)])), "array<string>")
+    data = F.encode(F.array_join(F.transform("ids", lambda i: F.get(table, i)), ""), "ISO-8859-1")
+    return rows.withColumn("decoded", F.coalesce(F.make_valid_utf8(data.cast("string")), F.lit("")))
