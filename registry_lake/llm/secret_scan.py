@@ -19,6 +19,9 @@ from registry_lake.llm.sample import bounded_sample
 from registry_lake.llm.store import stored
 
 CANDIDATE = r"[A-Za-z0-9+/_\-]{18,}"
+# Characters that mark where candidates begin and end while a text is cut into words.
+OPEN, CLOSE = "\x01", "\x02"
+NEAR = 80
 # Words that introduce a credential.
 NAMED = r"(?i)(password|passwd|pwd|token|secret|api_?key|access_?key|credential)"
 # Published forms of credentials, and plain words, which label findings where nobody has.
@@ -30,16 +33,31 @@ FEATURES = ["length", "changes", "digits", "capitals", "dictionary", "path", "na
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``word_no``, ``value`` and the three words ``around`` it, for every candidate of every text."""
-    docs = docs.where("text is not null").select("doc_id", F.split(F.col("text").cast("string"), r"\s+").alias("words"))
-    spots = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: (F.length(F.get("words", i)) >= 18) & F.get("words", i).rlike(CANDIDATE))
+    """Every candidate of every text: ``value`` is number ``value_no`` of those in word ``word_no``, both from 0.
+
+    ``around`` is the text that leads up to the value, from two words or the
+    candidate before it on, and the value; ``word`` is the part of it without
+    blanks, quotes and separators.  Both reach back NEAR characters at most, so
+    that a long text without blanks is not repeated for each of its candidates.
+    """
+    text = F.translate(F.col("text").cast("string"), OPEN + CLOSE, "\x03\x03")
+    docs = docs.where("text is not null").select("doc_id", F.split(F.regexp_replace(text, CANDIDATE, f"{OPEN}$0{CLOSE}"), r"\s+").alias("words"))
+    spots = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.contains(F.get("words", i), F.lit(OPEN)))
 
     def word(i: Column) -> Column:
         return F.coalesce(F.get("words", i), F.lit(""))
 
-    found = F.transform(spots, lambda i: F.struct(i.alias("word_no"), word(i).alias("word"), F.concat_ws(" ", word(i - 2), word(i - 1), word(i)).alias("around")))
+    found = F.transform(spots, lambda i: F.struct(i.alias("word_no"), F.split(word(i), f"[{OPEN}{CLOSE}]", -1).alias("parts"), F.concat_ws(" ", word(i - 2), word(i - 1), F.lit("")).alias("led")))
     rows = docs.select("doc_id", F.inline(found))
-    return rows.select("doc_id", "word_no", F.element_at(F.regexp_extract_all("word", F.lit(f"({CANDIDATE})")), -1).alias("value"), "word", "around")
+
+    def value(n: Column) -> Column:
+        before = F.concat(F.when(n == 0, F.translate("led", OPEN + CLOSE, "")).otherwise(F.get("parts", 2 * n - 1)), F.get("parts", 2 * n))
+        return F.struct(n.alias("value_no"), F.get("parts", 2 * n + 1).alias("value"), F.right(before, F.lit(NEAR)).alias("before"))
+
+    numbers = F.sequence(F.lit(0), F.floor(F.size("parts") / 2).cast("int") - 1)
+    values = rows.select("doc_id", "word_no", F.inline(F.transform(numbers, value)))
+    word_start = F.regexp_extract("before", r"""[^\s"',;&?=]*$""", 0)
+    return values.select("doc_id", "word_no", "value_no", "value", F.concat(word_start, "value").alias("word"), F.concat("before", "value").alias("around"))
 
 
 def _dictionary(docs: DataFrame) -> DataFrame:
@@ -83,7 +101,7 @@ def known_findings(findings: DataFrame) -> DataFrame:
 
 
 def secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold: float = 0.5) -> DataFrame:
-    """``doc_id``, ``word_no`` (from 0), ``value`` and ``score`` of the findings that the forest takes for secrets.
+    """``doc_id``, ``word_no``, ``value_no``, ``value`` and ``score`` of the findings that the forest takes for secrets.
 
     ``labelled`` has ``value``, ``word``, ``around`` and ``secret``; about
     TRAINING_FINDINGS distinct ones at most of each kind are used.  Without it,
@@ -97,8 +115,8 @@ def secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold: float
     known = bounded_sample(known.where("secret = 1"), "value", TRAINING_FINDINGS).unionByName(bounded_sample(known.where("secret = 0"), "value", TRAINING_FINDINGS))
     known = stored(known, "labelled")
     if known.select("secret").distinct().count() < 2:
-        return findings.select("doc_id", "word_no", "value", F.lit(None).cast("double").alias("score"))
+        return findings.select("doc_id", "word_no", "value_no", "value", F.lit(None).cast("double").alias("score"))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(labelCol="secret", numTrees=20, maxDepth=6, seed=1).fit(vectors.transform(known))
     scored = forest.transform(vectors.transform(findings)).withColumn("score", F.get(vector_to_array("probability"), F.lit(1)))
-    return scored.where(F.col("score") >= threshold).select("doc_id", "word_no", "value", "score")
+    return scored.where(F.col("score") >= threshold).select("doc_id", "word_no", "value_no", "value", "score")

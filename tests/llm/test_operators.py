@@ -143,3 +143,13 @@ def test_secrets_are_found_among_long_words(spark, docs, nothing):
     assert {(r["doc_id"], r["value"]) for r in found} == set(enumerate(hexes))
     assert secret_scan.secrets(nothing).count() == 0
     assert secret_scan.secrets(docs).where("score is not null").count() == 0
+
+
+def test_every_secret_of_a_word_is_found(spark):
+    """The credentials are made up for the test."""
+    pick = random.Random(3)
+    keys = ["".join(pick.choice("0123456789abcdef") for _ in range(40)) for _ in range(90)]
+    forms = ["a={},b={},c={}", '{{"token":"{}","n":[1,2],"secret":"{}","key":"{}"}}', "https://x.example/a?token={}&key={}&b={}"]
+    rows = [(i, f"{prose(i, 20)} {forms[i % 3].format(*keys[3 * i : 3 * i + 3])} internationalisation{'abcdefghij'[i % 10]} follows") for i in range(30)]
+    found = secret_scan.secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["word_no"], r["value_no"], r["value"]) for r in found) == [(i // 3, 20, i % 3, k) for i, k in enumerate(keys)]
