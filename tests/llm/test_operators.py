@@ -49,6 +49,25 @@ def test_repeated_passages_go_once_found(docs, nothing, texts):
     assert line_dedup.without_repeated_lines(nothing).count() == 0
 
 
+def test_repeated_passages_of_few_lines_go(spark):
+    """The texts are made up for the test."""
+    long, other, half, rest = prose(21, 51, 51), prose(22, 60, 60), prose(23, 30, 30), prose(24, 30, 30)
+    texts = {
+        1: f"{long}\nshort end",
+        2: f"{long}\n\n  short end ",
+        3: f"a\n{half}\n{rest}\nb\nc",
+        4: f"d\n{half}\n{rest}\ne",
+        5: f"f\n{half}\ng\n{long}\nh",
+        6: "one line",
+        7: "one line",
+        8: f"one line\n{other}\n{other}\nk",
+        9: f"{half}\n{rest}",
+    }
+    want = texts | {2: "", 4: "d\ne", 5: f"f\n{half}\ng\nh", 7: "", 8: f"one line\n{other}\nk", 9: ""}
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"].strip() for r in got.collect()} == want
+
+
 def test_quality_measures_equal_plain_counts(docs, nothing, texts):
     for r in quality_rules.judged(docs).collect():
         t = texts[r["doc_id"]] or ""
