@@ -1,6 +1,7 @@
 """Find secrets in texts and drop false alarms with a random forest.
 
-Candidates are long runs of characters as keys, tokens and passwords have them.
+Candidates are long runs of characters as keys, tokens and passwords have them,
+and values of any length and with any marks that are assigned to a credential's name.
 Each is described by its length, how often its characters change kind, how
 much of it dictionary words cover, whether it looks like a path, and by the
 words before it.  The forest learns from labelled findings and scores all
@@ -18,12 +19,23 @@ from pyspark.sql import functions as F
 from registry_lake.llm.sample import bounded_sample
 from registry_lake.llm.store import stored
 
-CANDIDATE = r"[A-Za-z0-9+/_\-]{18,}"
+LONG_RUN = r"[A-Za-z0-9+/_\-]{18,}"
+# Words that introduce a credential.
+NAMED = r"(?i)(password|passwd|pwd|token|secret|api_?key|access_?key|credential)"
+# What stands between a name and its value; the short test comes first, as it fails fast.
+_ASSIGN = r"""\\{0,2}["']?\s{0,3}[=:]{1,2}>?\s{0,3}\\{0,2}["']?"""
+_ASSIGNED = rf"""(?<=[=:>\s"'])(?<=[=:]>?\s{{0,3}}\\{{0,2}}["']?)(?<=(?:{NAMED})[\w\-]{{0,20}}{_ASSIGN})"""
+# A value ends at its closing quote, or without quotes at a blank or separator.  Long runs within it are candidates of their own.
+_VALUE = "|".join(
+    [
+        *(rf"(?<={q})(?![^\s{q}]*{LONG_RUN})[^\s{q}]+?(?=\\{{0,2}}{q})" for q in "\"'"),
+        rf"""(?![=:>\\]|[^\s"',;&]*{LONG_RUN})[^\s"',;&]*[^\s"',;&.:)\]}}>\\]""",
+    ]
+)
+CANDIDATE = f"{_ASSIGNED}(?:{_VALUE})|{LONG_RUN}"
 # Characters that mark where candidates begin and end while a text is cut into words.
 OPEN, CLOSE = "\x01", "\x02"
 NEAR = 80
-# Words that introduce a credential.
-NAMED = r"(?i)(password|passwd|pwd|token|secret|api_?key|access_?key|credential)"
 # Published forms of credentials, and plain words, which label findings where nobody has.
 KNOWN_SECRET = r"^(AKIA[0-9A-Z]{16}|ghp_[A-Za-z0-9]{36}|[0-9a-f]{18}|[0-9a-f]{40})$"
 PLAIN_WORD = r"^[A-Za-z][a-z]+([-/_][A-Za-z]?[a-z]+)*$"
@@ -40,7 +52,8 @@ def candidates(docs: DataFrame) -> DataFrame:
     blanks, quotes and separators.  Both reach back NEAR characters at most, so
     that a long text without blanks is not repeated for each of its candidates.
     """
-    text = F.translate(F.col("text").cast("string"), OPEN + CLOSE, "\x03\x03")
+    text = F.col("text").cast("string")
+    text = F.when(F.contains(text, F.lit(OPEN)) | F.contains(text, F.lit(CLOSE)), F.translate(text, OPEN + CLOSE, "\x03\x03")).otherwise(text)
     docs = docs.where("text is not null").select("doc_id", F.split(F.regexp_replace(text, CANDIDATE, f"{OPEN}$0{CLOSE}"), r"\s+").alias("words"))
     spots = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.contains(F.get("words", i), F.lit(OPEN)))
 
@@ -86,7 +99,7 @@ def described(found: DataFrame, docs: DataFrame) -> DataFrame:
             "changes": F.length(kinds) / length,
             "digits": F.length(F.regexp_replace("value", "[^0-9]+", "")) / length,
             "capitals": F.length(F.regexp_replace("value", "[^A-Z]+", "")) / length,
-            "dictionary": F.coalesce(F.col("covered") / (length - 2), F.lit(0.0)),
+            "dictionary": F.coalesce(F.col("covered") / F.greatest(length - 2, F.lit(1)), F.lit(0.0)),
             "path": F.col("word").rlike(r"://|^\.{0,2}/|/.+/").cast("double"),
             "named": F.col("around").rlike(NAMED).cast("double"),
             "assigned": F.col("around").rlike(r"[=:]\s*[\"']?\S+$").cast("double"),
@@ -109,7 +122,7 @@ def secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold: float
     missing there is nothing to learn from, and every candidate is returned
     with a null score.  Null and empty texts have no findings.
     """
-    findings = stored(described(candidates(docs), docs), "findings")
+    findings = stored(described(stored(candidates(docs), "candidates"), docs), "findings")
     known = known_findings(findings) if labelled is None else described(labelled, docs)
     known = known.dropDuplicates(["value", "around"]).select("value", F.col("secret").cast("double").alias("secret"), *FEATURES)
     known = bounded_sample(known.where("secret = 1"), "value", TRAINING_FINDINGS).unionByName(bounded_sample(known.where("secret = 0"), "value", TRAINING_FINDINGS))

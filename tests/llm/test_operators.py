@@ -172,3 +172,19 @@ def test_every_secret_of_a_word_is_found(spark):
     rows = [(i, f"{prose(i, 20)} {forms[i % 3].format(*keys[3 * i : 3 * i + 3])} internationalisation{'abcdefghij'[i % 10]} follows") for i in range(30)]
     found = secret_scan.secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"], r["word_no"], r["value_no"], r["value"]) for r in found) == [(i // 3, 20, i % 3, k) for i, k in enumerate(keys)]
+
+
+def test_short_secrets_are_found_after_their_names(spark):
+    """The credentials are made up for the test."""
+    pick = random.Random(4)
+    long = [(i, f'{prose(i, 20)} token = "{pick.randbytes(20).hex()}" and internationalisation{"abcdefghij"[i % 10]} follows') for i in range(60)]
+    short = {
+        100: ('password = "Tr0ub4d&r!3"', "Tr0ub4d&r!3"),
+        101: ("db_password=x9!Kq.2Lz@7, then", "x9!Kq.2Lz@7"),
+        102: ("https://x.example/?id=3&api_key=a8F3k2Z9&n=1", "a8F3k2Z9"),
+        103: ('{"user":"me","pwd":"p4$$W0rd,7","n":1}', "p4$$W0rd,7"),
+        104: ("Secret: 7hG5.k2!Pq9@vX3#mN8z.", "7hG5.k2!Pq9@vX3#mN8z"),
+    }
+    docs = spark.createDataFrame([*long, *((i, f"{prose(i, 20)} {t} {prose(i, 9)}") for i, (t, _) in short.items())], "doc_id long, text string")
+    assert {r["doc_id"]: r["value"] for r in secret_scan.candidates(docs).where("doc_id >= 100").collect()} == {i: v for i, (_, v) in short.items()}
+    assert {r["doc_id"]: r["value"] for r in secret_scan.secrets(docs).where("doc_id >= 100").collect()} == {i: v for i, (_, v) in short.items()}
