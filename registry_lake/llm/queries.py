@@ -2,10 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registry_lake.llm import bpe, decontamination, language, line_dedup, ngram_join, quality_rules, secret_scan, toxicity, warc, weak_quality
+from registry_lake.llm import (
+    alignment,
+    bpe,
+    decontamination,
+    language,
+    line_dedup,
+    minhash_forest,
+    ngram_join,
+    quality_rules,
+    secret_scan,
+    toxicity,
+    vector_codes,
+    warc,
+    weak_quality,
+)
+from registry_lake.llm.store import stored
 from registry_lake.session import new_run_root
 
 
@@ -76,3 +93,26 @@ def documents_by_quality_rules(spark: SparkSession, tables: str) -> DataFrame:
 def secrets_in_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Secrets found in documents, false alarms removed."""
     return secret_scan.secrets(_table(spark, tables, "documents"))
+
+
+def codes_of_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Short code of every embedding, its error, the error of all embeddings with its label, and a digest of the codebooks."""
+    vectors = _table(spark, tables, "embeddings")
+    codes, books = vector_codes.compressed(vectors)
+    labelled = stored(codes.join(vectors.select("vec_id", "label"), "vec_id"), "codes")
+    per_label = stored(labelled.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors").withColumnRenamed("label", "other")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return labelled.join(per_label, F.col("label").eqNullSafe(F.col("other"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that 80 % common word pairs connect, and the one to keep of each."""
+    found = minhash_forest.near_duplicates(_table(spark, tables, "documents"), width=2)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def tokens_of_two_vocabularies(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece vocabulary line up in every document."""
+    return alignment.alignment_statistics(_table(spark, tables, "documents"), alignment.vocabulary_files())
