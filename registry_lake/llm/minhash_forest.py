@@ -145,7 +145,8 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
 
     pairs = stored(_candidates(classes, percent), "candidates")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(docs.join(ends, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
+    # Merged at every size: that candidates are few enough to be sent to all tasks holds for small corpora alone.
+    texts = stored(docs.join(ends.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
 
     chosen = F.max(F.struct("agreement", F.xxhash64("a", "b"), "a", "b")).alias("best")
     best = pairs.withColumn("end", F.explode(F.array("a", "b"))).groupBy("end").agg(chosen).select("best.a", "best.b").distinct()
