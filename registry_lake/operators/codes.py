@@ -2,9 +2,9 @@
 
 The mappings are small lookup tables supplied by the caller: a disease
 mapping ``(code, category)`` with each code once, and comorbidity prefixes
-``(prefix, grp)`` where a code matches every prefix it starts with.  Both are
-broadcast after a size check, so the large side (encounters, deaths) is
-never shuffled for the lookup.
+``(prefix, grp)`` where a code matches every prefix it starts with.  Spark
+knows the size of their files and sends them to every task while they are
+small, so the large side (encounters, deaths) is not shuffled for the lookup.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registry_lake.functions.codes import normalize_code
-from registry_lake.session import checked_broadcast
 
 
 class DuplicateCodeError(ValueError):
@@ -36,7 +35,7 @@ def assign_category(df: DataFrame, code_column: str, mapping: DataFrame, out: st
     """
     lookup = require_unique_codes(mapping.select("code", F.col("category").alias(out)))
     with_code = df.withColumn("code", normalize_code(F.col(code_column)))
-    return with_code.join(checked_broadcast(lookup), "code", "left")
+    return with_code.join(lookup, "code", "left")
 
 
 def code_prefixes(code: F.Column, max_len: int) -> F.Column:
@@ -52,10 +51,10 @@ def comorbidity_matches(codes: DataFrame, prefixes: DataFrame, code_column: str
     """Rows of ``codes`` paired with every group whose prefix their code starts with.
 
     Each code is expanded into its own prefixes (up to the longest prefix in
-    the table) and equi-joined to the broadcast prefix table, so no range or
+    the table) and equi-joined to the prefix table, so no range or
     pattern join is needed.
     """
     table = prefixes.select("prefix", "grp").distinct()
     max_len = table.agg(F.max(F.length("prefix"))).first()[0] or 0
     expanded = codes.withColumn("prefix", F.explode(code_prefixes(F.col(code_column), max_len)))
-    return expanded.join(checked_broadcast(table), "prefix").drop("prefix")
+    return expanded.join(table, "prefix").drop("prefix")

@@ -89,6 +89,16 @@ def grouping_id_of(columns: Sequence[str], grouped: Sequence[str]) -> int:
     return sum(1 << (n - 1 - i) for i, c in enumerate(columns) if c not in grouped)
 
 
+def breakdown_parents(breakdowns: Sequence[Sequence[str]]) -> dict[int, int | None]:
+    """For each breakdown, numbered from 1, the one it can be summed from.
+
+    That is the breakdown with the fewest keys among those that have all its
+    keys and more; None if there is none, so that it needs the records.
+    """
+    keys = {n: frozenset(b) for n, b in enumerate(breakdowns, start=1)}
+    return {n: min((m for m in keys if own < keys[m]), key=lambda m: len(keys[m]), default=None) for n, own in keys.items()}
+
+
 def breakdown_mart(
     df: DataFrame,
     period_column: str,
@@ -97,16 +107,19 @@ def breakdown_mart(
     dimensions: Sequence[str],
     label: str = "breakdown",
     total: str = "total",
+    numbers: Sequence[int] | None = None,
 ) -> DataFrame:
     """Several monthly breakdowns in one pass, numbered from 1 in ``label``.
 
     Dimensions outside a breakdown are NULL; a stored NULL inside one is a
-    group of its own, told apart by the breakdown number.
+    group of its own, told apart by the breakdown number.  With ``numbers``
+    only these breakdowns are counted.
     """
     columns = ["anio", "mes", *dimensions]
-    sets = [["anio", "mes", *b] for b in breakdowns]
+    numbers = list(range(1, len(breakdowns) + 1)) if numbers is None else list(numbers)
+    sets = [["anio", "mes", *breakdowns[n - 1]] for n in numbers]
     gid_to_number: dict[int, int] = {}
-    for number, s in enumerate(sets, start=1):
+    for number, s in zip(numbers, sets, strict=True):
         gid = grouping_id_of(columns, s)
         if gid in gid_to_number:
             raise ValueError(f"breakdowns {gid_to_number[gid]} and {number} group by the same keys")

@@ -10,8 +10,8 @@ Rules, per source (separator and width from :mod:`registry_lake.registries`):
 * Valid lines become stage rows: fields named by position, enclosing quotes
   removed, empty fields NULL, other text unchanged.
 
-Headers are one row per file and are broadcast (after a size check) to the
-lines, so lines are never shuffled by file and a huge file is no hot spot.
+Headers are one row per file.  They are stored first, so that Spark knows their
+size and joins them without shuffling the lines while they are few.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from registry_lake.functions.text import split_fields, unquote_field
 from registry_lake.registries import RAW_SOURCES, RawSource
-from registry_lake.session import checked_broadcast
+from registry_lake.session import measured
 from registry_lake.sources.raw import file_headers
 
 
@@ -39,18 +39,21 @@ def fields_of(sources: Mapping[str, RawSource], quoted: bool = True, text: str =
     return _per_source(sources, lambda s: split_fields(F.col(text), s.separator, quoted))
 
 
-def header_check(lines: DataFrame, sources: Mapping[str, RawSource] = RAW_SOURCES) -> DataFrame:
+def header_check(
+    lines: DataFrame, sources: Mapping[str, RawSource] = RAW_SOURCES, headers: DataFrame | None = None
+) -> DataFrame:
     """``(source, file, header, n_columns, width_ok, same_as_first)`` per file.
 
     ``same_as_first`` compares with the header of the source's first file in
-    file-name order (exact and ordered).
+    file-name order (exact and ordered).  ``headers`` (``source, file, header``)
+    defaults to line 1 of each file in ``lines``.
     """
-    headers = file_headers(lines)
+    headers = file_headers(lines) if headers is None else headers
     n_cols = _per_source(sources, lambda s: F.size(split_fields(F.col("header"), s.separator, quoted=False)))
     width = _per_source(sources, lambda s: F.lit(s.width))
     first = headers.groupBy("source").agg(F.min_by("header", "file").alias("_first"))
     return (
-        headers.join(F.broadcast(first), "source")
+        headers.join(first, "source")
         .select(
             "source", "file", "header",
             n_cols.cast("int").alias("n_columns"),
@@ -72,9 +75,8 @@ def classify(
     ``headers`` (``source, file, header``) defaults to line 1 of each file in
     ``lines``; an incremental job passes the headers of all files seen so far.
     """
-    known = headers if headers is not None else file_headers(lines)
-    headers = checked_broadcast(known.select("source", "file", "header"))
-    joined = lines.join(headers, ["source", "file"], "left")
+    known = measured(file_headers(lines), "headers") if headers is None else headers.select("source", "file", "header")
+    joined = lines.join(known, ["source", "file"], "left")
     data = joined.where(F.col("header").isNull() | (F.col("text") != F.col("header"))).drop("header")
     with_fields = data.withColumns(
         {

@@ -8,7 +8,10 @@ count, which equals the input's row count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_lake.operators import marts
@@ -21,34 +24,68 @@ from registry_lake.registries import (
     VACCINATION_KEYS,
 )
 from registry_lake.sinks.parquet import fan_out, overwrite, replace_partitions, run_concurrently
+from registry_lake.sources.tables import select_periods
 
 
 def breakdown_table_name(number: int) -> str:
     return f"encounters_{number:02d}"
 
 
-def write_breakdown_marts(spark: SparkSession, long_df: DataFrame, analytic_root: str) -> DataFrame:
-    """Writes ``encounters_01`` .. ``encounters_12`` and returns their union in
-    long form (dimensions outside a breakdown NULL), read from the tables."""
-    tables = [
-        (breakdown_table_name(n), n, ["anio", "mes", *keys, "total"])
-        for n, keys in enumerate(ENCOUNTER_BREAKDOWNS, start=1)
-    ]
-    paths = fan_out(spark, long_df, "breakdown", tables, analytic_root)
+def write_breakdown_marts(
+    spark: SparkSession, encounters: DataFrame, analytic_root: str, write: Callable[[DataFrame, str], None] = overwrite, rows: Column | None = None
+) -> dict[str, str]:
+    """Writes ``encounters_01`` .. ``encounters_12``; returns their paths by name.
+
+    Only the breakdowns that no other one contains are counted from the
+    records, in one read.  Each of the others is summed from the smallest
+    written table that has its keys.  ``write`` stores a table at its path;
+    ``rows`` says which rows of a written table are summed, by default all.
+    """
+    parents = marts.breakdown_parents(ENCOUNTER_BREAKDOWNS)
+    paths = {n: f"{analytic_root}/{breakdown_table_name(n)}" for n in parents}
+    columns = {n: ["anio", "mes", *keys] for n, keys in enumerate(ENCOUNTER_BREAKDOWNS, start=1)}
+    done = {n for n, parent in parents.items() if parent is None}
+    long_df = marts.breakdown_mart(encounters, "fechaid", "compact", ENCOUNTER_BREAKDOWNS, ENCOUNTER_DIMENSIONS, numbers=sorted(done))
+    fan_out(spark, long_df, "breakdown", [(breakdown_table_name(n), n, [*columns[n], "total"]) for n in sorted(done)], analytic_root, write)
+
+    def summed(n: int) -> None:
+        parent = spark.read.parquet(paths[parents[n]])
+        parent = parent if rows is None else parent.where(rows)
+        write(parent.groupBy(*columns[n]).agg(F.sum("total").alias("total")), paths[n])
+
+    while len(done) < len(parents):
+        ready = [n for n, parent in parents.items() if n not in done and parent in done]
+        run_concurrently([lambda n=n: summed(n) for n in ready])
+        done.update(ready)
+    return {breakdown_table_name(n): path for n, path in paths.items()}
+
+
+def read_breakdown_marts(spark: SparkSession, analytic_root: str) -> DataFrame:
+    """The twelve stored tables in long form; dimensions outside a breakdown are NULL."""
     parts = []
     for n, keys in enumerate(ENCOUNTER_BREAKDOWNS, start=1):
-        t = spark.read.parquet(paths[breakdown_table_name(n)])
-        parts.append(
-            t.select(
-                F.lit(n).alias("breakdown"), "anio", "mes",
-                *[F.col(d) if d in keys else F.lit(None).cast("string").alias(d) for d in ENCOUNTER_DIMENSIONS],
-                "total",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        dimensions = [F.col(d) if d in keys else F.lit(None).cast("string").alias(d) for d in ENCOUNTER_DIMENSIONS]
+        table = spark.read.parquet(f"{analytic_root}/{breakdown_table_name(n)}")
+        parts.append(table.select(F.lit(n).alias("breakdown"), "anio", "mes", *dimensions, "total"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def refresh_breakdown_marts(spark: SparkSession, encounters: DataFrame, analytic_root: str, years: Sequence[int] | None = None) -> None:
+    """Writes the twelve encounter tables partitioned by ``anio``, all of them or only chosen years.
+
+    ``encounters`` is the stage table partitioned by ``anio``.  With ``years``,
+    only their partitions are read and only their rows are replaced in each of
+    the tables; every other stored year, NULL included, keeps its rows.  A
+    chosen year without encounters has no rows afterwards.  Refreshing again
+    changes nothing.
+    """
+    if years is None:
+        write_breakdown_marts(spark, encounters, analytic_root, lambda df, path: overwrite(df, path, ["anio"]))
+        return
+    chosen = F.col("anio").isin(list(years))
+    write_breakdown_marts(
+        spark, select_periods(encounters, years), analytic_root, lambda df, path: replace_partitions(df, path, ["anio"], chosen), chosen
+    )
 
 
 def stage_to_marts(spark: SparkSession, stage: dict[str, DataFrame], analytic_root: str) -> DataFrame:
@@ -79,14 +116,7 @@ def stage_to_marts(spark: SparkSession, stage: dict[str, DataFrame], analytic_ro
         return [(name, path, marts.RECORDS)]
 
     def encounters() -> list[tuple[str, str, str]]:
-        long_df = marts.breakdown_mart(
-            stage["encounters"], "fechaid", "compact", ENCOUNTER_BREAKDOWNS, ENCOUNTER_DIMENSIONS
-        )
-        tables = [
-            (breakdown_table_name(n), n, ["anio", "mes", *keys, "total"])
-            for n, keys in enumerate(ENCOUNTER_BREAKDOWNS, start=1)
-        ]
-        return [(n, p, "total") for n, p in fan_out(spark, long_df, "breakdown", tables, analytic_root).items()]
+        return [(n, p, "total") for n, p in write_breakdown_marts(spark, stage["encounters"], analytic_root).items()]
 
     if "covid_followups" in stage:
         jobs.append(followups)

@@ -6,8 +6,8 @@ literal occurrence of ``search`` by ``replacement`` and seeing the previous
 result; the line is then split again by the staging rules.  Lines of the
 right width are *repaired*, the rest *residual* (kept in repaired form).
 
-The rules of a source are gathered into one sorted array and broadcast to
-the lines; the replacements run as a higher-order ``aggregate`` expression,
+The rules of a source are gathered into one sorted array and joined to the
+lines; the replacements run as a higher-order ``aggregate`` expression,
 so repair is a single projection with no shuffle of the lines.
 """
 
@@ -22,7 +22,6 @@ from registry_lake.functions.text import strip_outer_space
 from registry_lake.operators.validation import fields_of, stage_rows
 from registry_lake.plans.layout import LOADED, LakeLayout
 from registry_lake.registries import RAW_SOURCES, RawSource
-from registry_lake.session import checked_broadcast
 from registry_lake.sinks.parquet import overwrite, replace_partitions, run_concurrently
 
 REPAIR_REPORT_SCHEMA = "source string, rejected bigint, repaired bigint, residual bigint"
@@ -49,8 +48,7 @@ def repair_lines(
 ) -> DataFrame:
     """Rejected lines ``(source, file, line_no, line, ...)`` with ``repaired_line``,
     ``fields``, ``n_fields``, ``expected_fields`` and ``ok``."""
-    gathered = checked_broadcast(rules_by_source(rules), max_rows=100_000)
-    joined = rejects.join(gathered, "source", "left")
+    joined = rejects.join(rules_by_source(rules), "source", "left")
     applied = F.aggregate(
         F.coalesce(F.col("rules"), F.array().cast("array<struct<rule_order:int,search:string,replacement:string>>")),
         strip_outer_space(F.col("line")),

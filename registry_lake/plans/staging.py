@@ -16,7 +16,7 @@ columns, which lets a re-delivered file replace only its own rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 
 from registry_lake.operators.validation import classify, header_check, reject_rows, stage_rows
 from registry_lake.plans.layout import LOAD_BATCH, LakeLayout
-from registry_lake.registries import RAW_SOURCES, RawSource
+from registry_lake.registries import DELIVERED_NAMES, RAW_SOURCES, RawSource
 from registry_lake.sinks.parquet import overwrite, replace_partitions, run_concurrently
-from registry_lake.sources.raw import decode_lines
+from registry_lake.session import measured
+from registry_lake.sources.raw import decode_lines, file_headers, read_text_source, short_name
 
 REPORT_SCHEMA = "source string, files bigint, lines_read bigint, valid bigint, rejected bigint"
+AUDIT_SCHEMA = "source string, status string, files bigint, lines_read bigint, valid bigint, rejected bigint"
 
 
 class HeaderMismatchError(ValueError):
@@ -45,23 +47,41 @@ class SourceReport:
     status: str
 
 
+def delivered_columns(header: str, source: RawSource, renames: Mapping[str, str]) -> list[str]:
+    """Stage names of a delivered header's columns: those without a pair in ``renames`` keep their name.
+
+    Fields beyond the header's own have the declared names of the source.
+    """
+    names = [name.strip('"') for name in header.split(source.separator)][: source.width]
+    return [renames.get(name, name) for name in names] + list(source.columns[len(names) :])
+
+
 def stage_source(
     spark: SparkSession,
     lines: DataFrame,
     layout: LakeLayout,
     source: RawSource,
     quoted: bool = True,
+    headers: DataFrame | None = None,
+    renames: Mapping[str, str] | None = None,
 ) -> SourceReport:
-    """Validates one source's decoded lines and writes its tables."""
+    """Validates one source's decoded lines and writes its tables.
+
+    ``headers`` (``source, file, header``) defaults to line 1 of each file in
+    ``lines``.  Stage columns have the declared names of the source; with
+    ``renames``, those of the delivered header, renamed by these pairs.
+    """
     only = {source.name: source}
-    checks = header_check(lines, only).agg(
+    headers = measured(file_headers(lines), "headers") if headers is None else headers
+    checks = header_check(lines, only, headers).agg(
         F.count(F.lit(1)).alias("files"),
         F.coalesce(F.min(F.col("same_as_first").cast("int")), F.lit(1)).alias("same"),
+        F.min_by("header", "file").alias("header"),
     ).first()
     files = int(checks["files"])
     if checks["same"] == 0:
         return SourceReport(source.name, files, 0, 0, 0, "header_mismatch")
-    classified = classify(lines, only, quoted)
+    classified = classify(lines, only, quoted, headers)
     obs = Observation(f"stage_{source.name}")
     observed = classified.observe(
         obs, F.count(F.lit(1)).alias("read"), F.count_if(F.col("valid")).alias("valid")
@@ -71,7 +91,8 @@ def stage_source(
     read, valid = int(metrics.get("read", 0)), int(metrics.get("valid", 0))
     status = "staged"
     if valid > 0:
-        rows = stage_rows(classified.where(F.col("valid")), source.columns, keep=["file"])
+        columns = source.columns if renames is None else delivered_columns(checks["header"], source, renames)
+        rows = stage_rows(classified.where(F.col("valid")), columns, keep=["file"])
         overwrite(rows.withColumn("batch", F.lit(LOAD_BATCH)), layout.stage(source.stage_table), ["file", "batch"])
     else:
         status = "no_valid_rows"
@@ -85,12 +106,14 @@ def raw_to_stage(
     sources: Mapping[str, RawSource] = RAW_SOURCES,
     quoted: bool = True,
     fail_on_mismatch: bool = True,
+    headers: DataFrame | None = None,
 ) -> list[SourceReport]:
     """Stages every source present in ``raw_lines`` (``source, file, line_no, line``).
 
     Sources are processed independently; a source with mismatched headers
     writes nothing.  With ``fail_on_mismatch`` the run raises
     :class:`HeaderMismatchError` after the other sources are done.
+    ``headers`` (``source, file, header``) defaults to line 1 of each file.
     """
     present = [r["source"] for r in raw_lines.select("source").distinct().collect()]
     jobs = []
@@ -98,7 +121,8 @@ def raw_to_stage(
         if name not in sources:
             continue
         lines = decode_lines(raw_lines.where(F.col("source") == name), sources[name].charset)
-        jobs.append(lambda lines=lines, src=sources[name]: stage_source(spark, lines, layout, src, quoted))
+        own = None if headers is None else headers.where(F.col("source") == name)
+        jobs.append(lambda lines=lines, src=sources[name], own=own: stage_source(spark, lines, layout, src, quoted, own))
     # Sources write separate tables, so they are staged as concurrent jobs.
     reports = run_concurrently(jobs, max_workers=4)
     failed = [r.source for r in reports if r.status == "header_mismatch"]
@@ -107,6 +131,34 @@ def raw_to_stage(
     return reports
 
 
+def stage_directories(
+    spark: SparkSession,
+    directories: Mapping[str, Sequence[str]],
+    layout: LakeLayout,
+    sources: Mapping[str, RawSource] = RAW_SOURCES,
+    renames: Mapping[str, Mapping[str, str]] = DELIVERED_NAMES,
+) -> list[SourceReport]:
+    """Stages each source straight from the text files in its directories.
+
+    All directories of a source are read as one table, wherever its files lie
+    and whatever they are called.  Stage columns are named by the delivered
+    header, renamed by the source's pairs.  Each text is read three times: to
+    find its lines' numbers and headers, and for each of the two tables.  A
+    source whose headers differ writes nothing and is reported as
+    ``header_mismatch``, also in the audit table ``staging``; others go on.
+    """
+
+    def stage(name: str) -> SourceReport:
+        parts = [part.withColumn("file", short_name(F.col("file"))) for part in read_text_source(spark, directories[name], name)]
+        lines, firsts = (decode_lines(part, sources[name].charset) for part in parts)
+        return stage_source(spark, lines, layout, sources[name], headers=file_headers(firsts), renames=renames.get(name, {}))
+
+    reports = run_concurrently([lambda name=name: stage(name) for name in sorted(directories)], max_workers=4)
+    rows = [(r.source, r.status, r.files, r.lines_read, r.valid, r.rejected) for r in reports]
+    overwrite(spark.createDataFrame(rows, AUDIT_SCHEMA), layout.audit("staging"))
+    return reports
+
+
 def report_frame(spark: SparkSession, reports: list[SourceReport]) -> DataFrame:
     rows = [(r.source, r.files, r.lines_read, r.valid, r.rejected) for r in reports if r.status != "header_mismatch"]
     return spark.createDataFrame(rows, REPORT_SCHEMA)

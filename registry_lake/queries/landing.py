@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_lake.functions.text import decode_line, drop_trailing_cr
-from registry_lake.plans import landing
+from registry_lake.plans import deliveries, landing
 from registry_lake.plans.layout import LakeLayout
 from registry_lake.session import new_run_root
 from registry_lake.sources.archives import inspect_archives, matching_archives, member_lines
@@ -43,3 +43,9 @@ def archives_to_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = read_table(spark, tables_dir, "landed_files")
     outcomes = landing.land_archives(spark, archives, landed, layout)
     return landing.stage_landed(spark, outcomes, layout)
+
+
+def deliveries_to_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lands, stages and repairs all deliveries in one run; records per source and month."""
+    tables = [read_table(spark, tables_dir, name) for name in ("raw_lines", "archives", "landed_files", "repair_rules")]
+    return deliveries.deliveries_to_marts(spark, *tables, LakeLayout(new_run_root(spark, "deliveries")))

@@ -98,19 +98,15 @@ FROM encounters GROUP BY {group}"""
 ENCOUNTER_BREAKDOWNS_SQL = _breakdown_sql()
 
 
-def encounter_breakdown_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    enc = read_table(spark, tables_dir, "encounters")
-    return marts.breakdown_mart(enc, "fechaid", "compact", ENCOUNTER_BREAKDOWNS, ENCOUNTER_DIMENSIONS)
-
-
 def encounter_breakdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the twelve breakdown tables (one scan, grouping sets) and returns
-    them in long form, read back from the written tables."""
-    from registry_lake.plans.marts_job import write_breakdown_marts
+    """Writes the twelve breakdown tables, the coarse ones summed from the fine
+    ones, and returns them in long form, read back from the written tables."""
+    from registry_lake.plans.marts_job import read_breakdown_marts, write_breakdown_marts
     from registry_lake.session import new_run_root
 
-    root = new_run_root(spark, "breakdowns")
-    return write_breakdown_marts(spark, encounter_breakdown_frame(spark, tables_dir), f"{root}/analytic")
+    root = f"{new_run_root(spark, 'breakdowns')}/analytic"
+    write_breakdown_marts(spark, read_table(spark, tables_dir, "encounters"), root)
+    return read_breakdown_marts(spark, root)
 
 
 # ---------------------------------------------------------------------------

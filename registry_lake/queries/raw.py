@@ -7,16 +7,20 @@ a fresh folder of the lake root (see :mod:`registry_lake.session`).
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from registry_lake.operators.quality import column_profile
 from registry_lake.operators.validation import classify, header_check, stage_rows
 from registry_lake.plans.layout import LakeLayout
 from registry_lake.plans.repairing import repair_lines, repair_to_stage as repair_job
 from registry_lake.plans.staging import raw_to_stage as stage_job, report_frame
 from registry_lake.registries import RAW_SOURCES
 from registry_lake.session import new_run_root
-from registry_lake.sinks.parquet import sized_file_count
+from registry_lake.sinks.parquet import sized_file_count, table_exists
 from registry_lake.sinks.text import export_size, write_lines
 from registry_lake.sources.raw import decode_lines, file_headers
 from registry_lake.sources.tables import read_table
@@ -60,6 +64,19 @@ def raw_to_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_frame(spark, reports)
 
 
+def staged_columns(spark: SparkSession, layout: LakeLayout, sources: Iterable[str]) -> DataFrame:
+    """Position, rows, filled and distinct values of every column of the stage tables of ``sources``."""
+    parts = [spark.createDataFrame([], "source string, column_name string, position int, rows bigint, filled bigint, distinct_values bigint")]
+    for name in sources:
+        path = layout.stage(RAW_SOURCES[name].stage_table)
+        if table_exists(spark, path):
+            table = spark.read.parquet(path).drop("file", "batch")
+            position = F.array_position(F.array(*map(F.lit, table.columns)), F.col("column_name")).cast("int")
+            filled = (F.col("rows") - F.col("nulls")).alias("filled")
+            parts.append(column_profile(table).select(F.lit(name).alias("source"), "column_name", position.alias("position"), "rows", filled, "distinct_values"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def file_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each file's header: width against the declared one, text against the
     source's first file."""

@@ -180,7 +180,27 @@ RAW_SOURCES: dict[str, RawSource] = {
 }
 
 
-def charset_name(name: str) -> str:
-    """Spark's name for a charset; ``latin1`` is not accepted by Spark itself."""
-    aliases = {"latin1": "ISO-8859-1", "latin-1": "ISO-8859-1", "iso8859-1": "ISO-8859-1"}
-    return aliases.get(name.lower(), name)
+# Column names of the delivered headers, in the order of the staged columns.
+_DELIVERED_COLUMNS = {
+    "nacimientos": (
+        "PersonaID", "FechaNacimientoAAAAMM", "Sexo", "RegimenAfiliacionSGSSS", "Administradora",
+        "CodigoPertenenciaEtnica", "municipioResidencia", "SemanasGestacion", "EdadMadreMomentoDiagnostico",
+        "FechaCertificadoAAAAMM", "IpsDondeRealizaParto", "Peso",
+    ),
+    "defunciones": (
+        "PersonaID", "Sexo", "RegimenAfiliacionSGSSS", "Administradora", "CodigoPertenenciaEtnica",
+        "municipioResidencia", "SemanasGestacion", "EdadMadreMomentoDiagnostico", "FechaDefuncionAAAAMM",
+        "IpsDondeRealizaParto", "Peso", "AnoID",
+    ),
+    "rips": (
+        "PersonaID", "TipoEventoRIPSDesc", "Codigo", "DxPrincipal", "DxEgreso", "FinalidadProcedimientosCD",
+        "FinalidadConsultaCD", "TipoUsuarioCD", "CausaExternaCD", "Prestador", "EstadoSalidaCD",
+        "TipoDiagnosticoPrincipalCD", "CodigoProcedimiento", "MunicipioCD", "fechaid", "edad", "SexoDesc",
+        "CostoConsulta", "CostoProcedimiento", "NumeroDiasEstancia",
+    ),
+}
+
+# Staged names by delivered name, by source.
+DELIVERED_NAMES: dict[str, dict[str, str]] = {
+    source: dict(zip(names, RAW_SOURCES[source].columns, strict=True)) for source, names in _DELIVERED_COLUMNS.items()
+}

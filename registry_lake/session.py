@@ -1,4 +1,4 @@
-"""Session helpers: where jobs write, and size-checked broadcasts.
+"""Session helpers: where jobs write, and small derived tables of known size.
 
 Jobs that write tables need a lake root on a filesystem every executor can
 reach.  It comes from the session setting ``spark.registry_lake.root`` or,
@@ -13,14 +13,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 ROOT_SETTING = "spark.registry_lake.root"
 
-# Lookup tables at or below this many rows are broadcast; larger ones are
-# shuffled like any other join side.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def _conf(spark: SparkSession, key: str) -> str | None:
     try:
@@ -60,11 +55,12 @@ def new_run_root(spark: SparkSession, label: str = "run") -> str:
     return f"{lake_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is within ``max_rows``.
+def measured(df: DataFrame, name: str) -> DataFrame:
+    """Write a small derived table and read it back.
 
-    Beyond the limit the frame is returned unchanged, so Spark falls back to
-    a shuffled join instead of shipping an unbounded table to every executor.
+    Spark then knows its size in bytes and decides by its own settings whether
+    a join sends it to every task or shuffles both sides.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    path = new_run_root(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

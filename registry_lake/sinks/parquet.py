@@ -8,8 +8,7 @@
   and get no new rows.
 * ``write_capped`` caps rows per file and refuses an existing path unless
   asked to replace it.
-* ``write_sized`` writes ``max(1, rows x columns x bytes_per_cell // target)``
-  evenly sized files.
+* ``sized_file_count`` is the number of evenly sized files for a size target.
 * ``fan_out`` writes one table per label from one long-form table.
 """
 
@@ -63,15 +62,18 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], re
     """
     spark = df.sparkSession
 
-    def files() -> set[str]:
+    def partitions() -> set[tuple[str, str]]:
+        """Each partition's folder with the first of its files."""
         if not table_exists(spark, path):
             return set()
-        found = spark.read.parquet(path).where(replaced).select("_metadata.file_path").distinct()
-        return {r["file_path"] for r in found.collect()}
+        file = F.col("_metadata.file_path")
+        found = spark.read.parquet(path).where(replaced).select(F.regexp_extract(file, "^(.*)/", 1).alias("folder"), file.alias("file"))
+        return {(r["folder"], r["file"]) for r in found.groupBy("folder").agg(F.min("file").alias("file")).collect()}
 
-    before = files()
+    before = partitions()
     overwrite_partitions(df, path, partition_by)
-    left = {unquote(f.rsplit("/", 1)[0]) for f in before & files()}
+    # Written partitions have new files only.
+    left = {unquote(folder) for folder, _ in before & partitions()}
     nothing = spark.createDataFrame([], df.drop(*partition_by).schema)
     run_concurrently([lambda folder=folder: overwrite(nothing, folder) for folder in sorted(left)])
 
@@ -95,26 +97,20 @@ def sized_file_count(rows: int, columns: int, target_bytes: int = 7 * MIB, bytes
     return max(1, rows * columns * bytes_per_cell // target_bytes)
 
 
-def write_sized(df: DataFrame, path: str, target_bytes: int = 7 * MIB, bytes_per_cell: int = 8, rows: int | None = None) -> int:
-    """Evenly sized files from a row count; returns the number of files asked for."""
-    n_rows = df.count() if rows is None else rows
-    n_files = sized_file_count(n_rows, len(df.columns), target_bytes, bytes_per_cell)
-    df.repartition(n_files).write.mode("overwrite").parquet(path)
-    return n_files
-
-
 def fan_out(
     spark: SparkSession,
     long_df: DataFrame,
     label: str,
     tables: Iterable[tuple[str, object, Sequence[str]]],
     root: str,
+    write: Callable[[DataFrame, str], None] = overwrite,
 ) -> dict[str, str]:
     """One table per ``(name, label value, columns)`` from a long-form table.
 
     The long table is written once, partitioned by ``label``; each named table
     is then written from its own partition, so the input of ``long_df`` is
-    scanned a single time however many tables there are.
+    scanned a single time however many tables there are.  ``write`` stores a
+    table at its path.
     """
     # A fresh staging folder per call, so concurrent fan-outs never share one.
     long_path = f"{root}/_long_{label}_{uuid.uuid4().hex[:12]}"
@@ -125,7 +121,7 @@ def fan_out(
     for name, value, columns in tables:
         path = f"{root}/{name}"
         part = written.where(F.col(label) == F.lit(value)).select(*columns)
-        jobs.append(lambda part=part, path=path: overwrite(part, path))
+        jobs.append(lambda part=part, path=path: write(part, path))
         paths[name] = path
     run_concurrently(jobs)
     return paths
@@ -138,13 +134,3 @@ def run_concurrently(jobs: Sequence[Callable[[], object]], max_workers: int = 8)
         return [job() for job in jobs]
     with ThreadPoolExecutor(max_workers=min(max_workers, len(jobs))) as pool:
         return [f.result() for f in [pool.submit(job) for job in jobs]]
-
-
-def file_row_counts(spark: SparkSession, path: str) -> DataFrame:
-    """``(file, rows)`` of every data file of a written Parquet table."""
-    return (
-        spark.read.parquet(path)
-        .select(F.col("_metadata.file_path").alias("file"))
-        .groupBy("file")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )

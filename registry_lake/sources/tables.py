@@ -7,13 +7,11 @@ single file are read the same way.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registry_lake.registries import REGISTRIES
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -24,18 +22,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Several Parquet directories as one table (a single multi-path scan)."""
-    if not paths:
-        raise ValueError("no paths given")
-    return spark.read.parquet(*paths)
-
-
-def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keeps the listed columns in the listed order."""
-    return df.select(*columns)
-
-
 def select_periods(df: DataFrame, years: dict[int, bool] | Iterable[int], year_column: str = "anio") -> DataFrame:
     """Rows of the enabled years only; on a table partitioned by year the
     filter prunes whole partition directories."""
@@ -44,10 +30,3 @@ def select_periods(df: DataFrame, years: dict[int, bool] | Iterable[int], year_c
     else:
         enabled = list(years)
     return df.where(F.col(year_column).isin(enabled))
-
-
-def registry_ids(spark: SparkSession, folder: str, name: str, extra: Sequence[Column] = ()) -> DataFrame:
-    """``(source, personaid, *extra)`` of one registry, id under a common name."""
-    reg = REGISTRIES[name]
-    df = read_table(spark, folder, name)
-    return df.select(F.lit(name).alias("source"), F.col(reg.id_column).alias("personaid"), *extra)
