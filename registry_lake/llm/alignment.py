@@ -34,7 +34,7 @@ from registry_lake.llm.store import stored
 from registry_lake.llm.texts import in_pieces
 
 # Texts are aligned in pieces of about this many characters, and links counted in pieces of this many.
-PIECE = 1 << 20
+PIECE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -150,6 +150,7 @@ def aligned(docs: DataFrame, files: tuple[bytes, bytes]) -> DataFrame:
                 found = _aligned(pc.fill_null(part["text"], ""), a, b)
                 table = found.add_column(0, "doc_id", part["doc_id"]).cast(schema)
                 yield from table.combine_chunks().to_batches()
+            pa.default_memory_pool().release_unused()
 
     columns = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return columns.mapInArrow(run, "doc_id long, n_a long, n_b long, groups string, a array<int>, b array<int>")
