@@ -17,7 +17,7 @@ from registry_lake.functions.text import is_blank
 def column_profile(df: DataFrame) -> DataFrame:
     """``(column_name, rows, nulls, blanks, distinct_values)`` for every column.
 
-    Values are compared exactly; blanks are non-NULL values that are empty or
+    A table without rows has zeros.  Values are compared exactly; blanks are non-NULL values that are empty or
     only white space.
     """
     cols = [c for c in df.columns]
@@ -26,12 +26,15 @@ def column_profile(df: DataFrame) -> DataFrame:
     )
     per_value = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     v = F.col("value")
-    return per_value.groupBy("column_name").agg(
+    found = per_value.groupBy("column_name").agg(
         F.sum("n").alias("rows"),
         F.coalesce(F.sum(F.when(v.isNull(), F.col("n"))), F.lit(0)).cast("long").alias("nulls"),
         F.coalesce(F.sum(F.when(is_blank(v), F.col("n"))), F.lit(0)).cast("long").alias("blanks"),
         F.count(v).alias("distinct_values"),
     )
+    every = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    numbers = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "nulls", "blanks", "distinct_values")]
+    return every.join(found, "column_name", "left").select("column_name", *numbers)
 
 
 def duplicate_profile(df: DataFrame) -> DataFrame:

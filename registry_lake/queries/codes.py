@@ -173,7 +173,7 @@ def _diagnoses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def comorbidity_flags_per_person(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per person, the sorted comorbidity groups of any of their diagnoses."""
-    dx = _diagnoses(spark, tables_dir).select("personaid", "code").distinct()
+    dx = _diagnoses(spark, tables_dir).select("personaid", "code")  # matched before any shuffle, as few codes have a group
     matched = codes.comorbidity_matches(dx, read_table(spark, tables_dir, "comorbidity_codes"))
     pairs = matched.select("personaid", "grp").distinct()
     return pairs.groupBy("personaid").agg(F.sort_array(F.collect_list("grp")).alias("groups")).select(
@@ -208,7 +208,6 @@ def comorbidity_prevalence_by_year(spark: SparkSession, tables_dir: str) -> Data
         _diagnoses(spark, tables_dir)
         .select("personaid", compact_year(F.col("fechaid")).alias("anio"), "code")
         .where(F.col("anio").isNotNull())
-        .distinct()
     )
     matched = codes.comorbidity_matches(dx, read_table(spark, tables_dir, "comorbidity_codes"))
     persons = matched.groupBy("anio", "grp").agg(F.count_distinct("personaid").alias("persons"))
