@@ -80,7 +80,7 @@ def tokens_of_documents(spark: SparkSession, tables: str) -> DataFrame:
 def toxicity_of_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity of every document by category, learned from the labelled ones."""
     docs = _table(spark, tables, "documents").select("doc_id", "text")
-    chain = toxicity.train(docs.join(_table(spark, tables, "labels"), "doc_id"))
+    chain = toxicity.train(docs, _table(spark, tables, "labels"))
     return toxicity.score(docs, chain).select("doc_id", "toxicity.*")
 
 

@@ -133,14 +133,24 @@ def test_languages_of_held_out_texts(spark, data_root, docs, nothing):
 
 
 def test_toxic_texts_are_rejected_and_clean_ones_kept(spark, docs, nothing):
-    words = [w for group in toxicity.CATEGORY_WORDS.values() for w in group]
-    rows = [(i, prose(i, 80) + (f" {words[i % len(words)]} {words[i % 7]} and more" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(800)]
-    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    chain = toxicity.train(table.where("doc_id < 600"))
+    """The toxic texts are made up for the test: each holds two words of one of two groups."""
+    words = [["clown", "moron", "loser"], ["scum", "trash", "vermin"]]
+    rows = []
+    for i in range(800):
+        group = words[i // 4 % 2]
+        rows.append((i, prose(i, 80) + (f" {group[i % 3]} {group[(i + 1) % 3]} and more" if i % 4 == 0 else ""), int(i % 4 == 0), int(i % 8 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int, insult int")
+    known = table.where("doc_id < 600")
+    chain = toxicity.train(table, known)
     judged = toxicity.score(table.where("doc_id >= 600"), chain)
     assert judged.where("toxicity.rejected = (toxic = 1)").count() >= 0.98 * judged.count()
+    kinds = judged.where("toxic = 1").groupBy("insult", F.expr("toxicity.kind_1 > toxicity.kind_2")).count().collect()
+    assert len(kinds) == 2  # the learned kinds are the two groups of words
     assert not toxicity.score(docs, chain).where("toxicity.rejected").count()
-    assert toxicity.score(docs, toxicity.train(table.limit(0))).where("text = ''").first()["toxicity"]["rejected"] is False
+    assert toxicity.score(docs, toxicity.train(table, known.limit(0))).where("text = ''").first()["toxicity"]["rejected"] is False
+    named = toxicity.score(table.where("doc_id >= 600"), toxicity.train(table, known, ["insult"]))
+    assert named.where("(toxicity.insult > 0.5) = (insult = 1)").count() >= 0.98 * named.count()
+    assert toxicity.score(nothing, chain).count() == 0
 
 
 def test_quality_is_learned_without_labels(spark, data_root, docs, nothing):
