@@ -20,9 +20,8 @@ def _with_lengths(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier chain, trained on the labelled ones, does not reject."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select(F.col("doc_id").alias("labelled"), "toxic")
-    known = docs.select("doc_id", "text").join(labels, F.col("doc_id") == F.col("labelled"))
-    return toxicity.score(docs, toxicity.train(known)).where(~F.col("toxicity.rejected")).select(*docs.columns)
+    chain = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return docs.where(~toxicity.toxicity_of(F.col("text"), chain)["rejected"])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
