@@ -22,9 +22,11 @@ from urllib.parse import quote
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from registry_lake.llm.store import stored
+
 FILE_BYTES = 64 << 20
 SHARD_BYTES = 64 << 20
 RANGES = 4096
@@ -65,31 +67,44 @@ def _member(page_id: int, url: str | None, payload: bytes, length: int, digest:
     return gzip.compress(head.encode() + block + b"\r\n\r\n", 6, mtime=0)
 
 
-def _prepared(pages: DataFrame) -> DataFrame:
-    """Pages with their payload digests, and for copies of a long payload the page that keeps it."""
+def _payloads(pages: DataFrame) -> DataFrame:
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.where("page_id is not null").select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
-    rows = rows.withColumns({"length": F.length("payload").cast("long"), "digest": F.sha1("payload")})
-    keepers = rows.where(F.col("length") >= REVISIT_BYTES).groupBy("digest", "length").agg(F.max("page_id").alias("keeper"), F.count("*").alias("n"))
-    rows = rows.join(keepers.where("n > 1").drop("n"), ["digest", "length"], "left")
-    other = F.col("keeper") != F.col("page_id")
-    return rows.withColumn("refers_to", F.when(other, F.col("keeper"))).withColumn("payload", F.when(other, F.lit(b"")).otherwise(F.col("payload")))
-
-
-def _sharded(rows: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add ``shard``: consecutive ranges of page ids that hold about SHARD_BYTES each, the same in every run."""
-    low, high = pages.agg(F.min(F.col("page_id").cast("long")), F.max(F.col("page_id").cast("long"))).first()
-    width = ((high or 0) - (low or 0)) // RANGES + 1
-    at = F.floor((F.col("page_id") - (low or 0)) / width)
-    sizes = pages.groupBy(at.alias("at")).agg(F.sum(F.coalesce(F.length("html"), F.lit(0)) + 500).alias("bytes")).where("at is not null").orderBy("at").collect()
-    bounds, total = [], 0  # RANGES at most
-    for r in sizes:
-        if total > SHARD_BYTES:
-            bounds.append(r["at"])
-            total = 0
-        total += r["bytes"]
-    cuts = F.array(*map(F.lit, bounds)) if bounds else F.array().cast("array<long>")
-    return rows.withColumn("shard", F.size(F.filter(cuts, lambda b: b <= at)))
+    return rows.withColumns({"length": F.length("payload").cast("long"), "digest": F.sha1("payload")})
+
+
+def _revisits(known: DataFrame) -> DataFrame:
+    """``page_id``, ``length``, ``digest`` and ``refers_to`` of pages whose long payload another page keeps.
+
+    Only ids and digests are compared.  The keepers are a table of their own,
+    so that Spark can split the join where very many pages are copies.
+    """
+    long = known.where(F.col("length") >= REVISIT_BYTES)
+    keepers = long.groupBy("digest", "length").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return long.join(stored(keepers, "kept-payloads"), ["digest", "length"]).where("page_id != refers_to").select("page_id", "length", "digest", "refers_to")
+
+
+def _shard(known: DataFrame) -> Column:
+    """The shard of a ``page_id``: consecutive ranges of about SHARD_BYTES each, the same in every run.
+
+    The ids are cut into RANGES equal ranges.  Light neighbours share a shard
+    and a heavy range is divided evenly, so the lists here have a fixed length.
+    """
+    low, high = known.agg(F.min("page_id"), F.max("page_id")).first()
+    low = low or 0
+    width = ((high or 0) - low) // RANGES + 1
+    at = F.floor((F.col("page_id") - low) / width).cast("int")
+    sizes = {r["at"]: r["bytes"] for r in known.groupBy(at.alias("at")).agg(F.sum(F.col("length") + 500).alias("bytes")).collect()}
+    first, parts, shard, total = [], [], 0, 0
+    for k in range(RANGES):
+        size = sizes.get(k, 0)
+        if total and total + size > SHARD_BYTES:
+            shard, total = shard + 1, 0
+        first.append(shard)
+        parts.append(min(width, max(1, -(-size // SHARD_BYTES))))
+        shard, total = shard + parts[-1] - 1, total + size
+    within = F.floor(F.pmod(F.col("page_id") - low, F.lit(width)) / F.lit(width) * F.get(F.lit(parts), at))
+    return F.get(F.lit(first), at) + within
 
 
 def write_warc(pages: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> None:
@@ -103,7 +118,7 @@ def write_warc(pages: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> Non
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, folder = _open(path)
         store.create_dir(folder, recursive=True)
-        shard, part, out, done = None, 0, None, []
+        shard, part, out, done, kept_by = None, 0, None, [], (None, None, None)
 
         def close() -> None:
             out.close()
@@ -112,6 +127,9 @@ def write_warc(pages: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> Non
 
         for b in batches:
             for r in b.itertuples(index=False):
+                if r.payload is None:  # says which page keeps the payload of the next one
+                    kept_by = (r.page_id, r.digest, int(r.refers_to))
+                    continue
                 if out and (r.shard != shard or size >= file_bytes):
                     close()
                     out = None
@@ -121,15 +139,19 @@ def write_warc(pages: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> Non
                     name = f"pages-{shard:06d}-{part:04d}.warc.gz"
                     temporary = f"{folder}/.{name}.{uuid.uuid4().hex}"
                     out = store.open_output_stream(temporary, compression=None)
-                refers_to = None if pd.isna(r.refers_to) else int(r.refers_to)
-                member = _member(r.page_id, r.url, r.payload, r.length, r.digest, refers_to)
+                keeper = kept_by[2] if kept_by[:2] == (r.page_id, r.digest) else None
+                member = _member(r.page_id, r.url, r.payload if keeper is None else b"", r.length, r.digest, keeper)
                 out.write(member)
                 records, size = records + 1, size + len(member)
         if out:
             close()
         yield pd.DataFrame(done, columns=["file", "records", "bytes"])
 
-    rows = _sharded(_prepared(pages), pages).repartition("shard").sortWithinPartitions("shard", "page_id", "digest")
+    rows = _payloads(pages)
+    known = stored(rows.select("page_id", "length", "digest"), "payloads")
+    # Each payload is moved once, to its shard, where the row that names its keeper comes just before it.
+    both = rows.unionByName(_revisits(known), allowMissingColumns=True).withColumn("shard", _shard(known))
+    rows = both.repartition("shard").sortWithinPartitions("shard", "page_id", "digest", F.col("payload").isNotNull())
     rows = rows.select("shard", "page_id", "url", "payload", "length", "digest", "refers_to")
     rows.mapInPandas(write, "file string, records long, bytes long").write.parquet(f"{path}/manifest")
 
@@ -178,4 +200,5 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     schema = "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
     files = spark.read.schema("file string, records long, bytes long").parquet(f"{path}/manifest")
-    return files.repartition("file").mapInPandas(read, schema)
+    # The list of files is small, but each file is work for a task of its own.
+    return files.repartition(max(1, files.count())).mapInPandas(read, schema)
