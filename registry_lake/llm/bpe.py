@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -103,26 +102,16 @@ def _splitter(special: str) -> _Splitter:
 
 def word_table(docs: DataFrame, model: str, words: int = TABLE_WORDS) -> dict[str, bytes]:
     """The packed ids of the ``words`` most frequent distinct words of all texts."""
-    special = _special(model)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        split, seen = _splitter(special), Counter()
-        for b in batches:
-            for text in b["text"]:
-                seen.update(split(text))
-                if len(seen) > 4 * OTHER_WORDS:
-                    yield pd.DataFrame(seen.items(), columns=["word", "n"])
-                    seen.clear()
-        yield pd.DataFrame(seen.items(), columns=["word", "n"])
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(model)
         for b in batches:
             yield b.assign(ids=[_packed(tokenizer.encode(w, add_special_tokens=False).ids) for w in b["word"]])
 
-    counted = docs.where("text != ''").select("text").mapInPandas(count, "word string, n long")
+    # Spark's expressions class a few characters otherwise; such words only miss the table and are encoded where they occur.
+    found = docs.select(F.explode(F.regexp_extract_all(F.col("text").cast("string"), F.lit(WORD), F.lit(0))).alias("word"))
     # A word seen once saves nothing, and one of great length would break the bound of the table.
-    often = counted.where(F.length("word") <= 64).groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
+    often = found.where(F.length("word") <= 64).groupBy("word").agg(F.count("*").alias("n")).where("n > 1")
     top = often.orderBy(F.desc("n"), "word").limit(words).select("word").repartition(8)
     return {r["word"]: bytes(r["ids"]) for r in top.mapInPandas(encode, "word string, ids binary").collect()}
 
