@@ -7,7 +7,9 @@ there; it finds the candidates.  For these, the overlap of every further
 fragment is counted on its own and the counts are summed per pair, so that no
 task needs two whole documents of any length.
 
-Groups of copies never become all their pairs.  Documents with equal shingle
+Groups of copies never become all their pairs.  Shingles that the same
+documents have in their first fragments count as one with a weight, so a passage
+costs one row per document however long it is.  Documents with equal shingle
 sets are one class.  Then each class is compared with the smallest id of every
 candidate group (a star), and only what stars leave apart is paired.  No limit
 applies to partners or candidates: the result is that of comparing all pairs.
@@ -81,7 +83,17 @@ def _candidates(left: DataFrame, right: DataFrame, same: Column, percent: int) -
     keys = (F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"), F.col("l.n").alias("n_a"), F.col("r.n").alias("n_b"))
     rest = F.ceil(percent * F.greatest("n_a", "n_b") / 100) - 1
     enough = (100 + percent) * (F.col("shared") + rest) >= percent * (F.col("n_a") + F.col("n_b"))
-    return pairs.groupBy(*keys).agg(F.count("*").alias("shared")).where(enough).drop("shared")
+    return pairs.groupBy(*keys).agg(F.sum("l.weight").alias("shared")).where(enough).drop("shared")
+
+
+def _merged(tokens: DataFrame) -> DataFrame:
+    """``(token, weight)``: one of the tokens that exactly the same documents have, and how many these are.
+
+    Tokens of a single document are left out.  Two 64-bit digests stand for a set of documents.
+    """
+    digests = {f"docs_{k}": F.bit_xor(F.xxhash64("doc_id", F.lit(k))) for k in range(2)}
+    holders = tokens.groupBy("token").agg(F.count("*").alias("times"), *(d.alias(name) for name, d in digests.items()))
+    return holders.where("times > 1").groupBy("times", *digests).agg(F.min("token").alias("token"), F.count("*").alias("weight")).select("token", "weight")
 
 
 def _links(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -116,16 +128,20 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int
     Repeated rows give repeated results; an empty table gives an empty one.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    entries = stored(_entries(docs, width, percent), "entries")
-    classes = entries.where("n > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class"))
-    kept = entries.join(classes.select(F.col("class").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-
-    tokens = kept.where("n > 0").select("doc_id", "n", F.explode("tokens").alias("token"))
-    again = tokens.groupBy("token").agg(F.count("*").alias("times")).where("times > 1").select("token")
-    signed = kept.select("doc_id", *(F.col("signature")[k].alias(f"s{k}") for k in range(SIGNATURE)))
-    shared = stored(tokens.join(again, "token").join(signed, "doc_id"), "shared")
-
-    row = F.struct("doc_id", "n", *(f"s{k}" for k in range(SIGNATURE)))
+    entries = stored(_entries(docs, width, percent).withColumn("row", F.monotonically_increasing_id()), "entries")
+    sets = entries.select("row", "doc_id", F.col("n").alias("n_shingles"), "set_a", "set_b")
+    groups = sets.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "row")).alias("first"), F.count("*").alias("times"))
+    # Stored, so that Spark can split a group with very many copies when it is joined.
+    copied = stored(groups.where("times > 1").drop("times"), "copied")
+    members = sets.join(copied, ["set_a", "set_b"], "left")
+    copies = members.where(F.col("row") != F.col("first.row")).select("row")
+    kept = entries.where("n > 0").join(copies, "row", "left_anti")
+
+    tokens = kept.select("doc_id", "n", F.explode("tokens").alias("token"))
+    signed = kept.select("doc_id", *(F.col("signature")[k].alias(f"s{k}") for k in range(SIGNATURE))).dropDuplicates(["doc_id"])
+    shared = stored(tokens.join(_merged(tokens), "token").join(signed, "doc_id"), "shared")
+
+    row = F.struct("doc_id", "n", "weight", *(f"s{k}" for k in range(SIGNATURE)))
     size = F.floor(F.log(F.col("n")) / F.log(F.lit(100 / percent)))
     hubs = shared.groupBy("token", size.alias("size")).agg(F.min(row).alias("hub")).select("token", "size", "hub.*")
     stars = _candidates(hubs, shared.withColumn("size", size), F.col("l.size") == F.col("r.size"), percent)
@@ -139,7 +155,7 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int
     far = _links(stored(crossing, "crossing"), docs, width, percent)
     components = connected_components(near.unionByName(far), "a", "b").select(F.col("node").alias("class"), "component")
 
-    member = entries.select("doc_id", F.col("n").alias("n_shingles"), "set_a", "set_b").join(classes, ["set_a", "set_b"], "left")
-    return member.join(components, "class", "left").select(
+    members = members.withColumn("class", F.coalesce("first.doc_id", "doc_id"))
+    return members.join(components, "class", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "class", "doc_id").alias("component_id")
     )
