@@ -74,3 +74,9 @@ def strip_outer_space(text: Column) -> Column:
 def is_blank(text: Column) -> Column:
     """True for empty or white-space-only text (NULL stays NULL)."""
     return text.rlike(rf"(?U)^[{_SPACE}]*\z")
+
+
+def label(text: Column) -> Column:
+    """A label in upper case without outer white space; NULL if nothing is left."""
+    plain = F.upper(strip_outer_space(text))
+    return F.when(plain != "", plain)

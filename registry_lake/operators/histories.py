@@ -73,3 +73,40 @@ def seasonal_forecast(series: Column, end: int, ahead: Column, years: int = 5) -
     month = (ahead - 1) % 12
     same = F.aggregate(F.filter(known, lambda _, i: i % 12 == month), F.lit(0).cast("long"), lambda a, x: a + x)
     return F.coalesce(F.try_divide(level * same, total), F.lit(0.0))
+
+
+def merged_stays(stays: DataFrame, keys: Sequence[str], first: str, last: str) -> DataFrame:
+    """``keys``, ``first`` and ``last`` day of the episodes that stays form when they overlap or follow on the next day.
+
+    Stays that begin on one day are reduced to the longest before anything is
+    ordered, so a very frequent person has at most one row per day and place.
+    """
+    longest = stays.groupBy(*keys, first).agg(F.max(last).alias(last))
+    ordered = Window.partitionBy(*keys).orderBy(first)
+    reached = F.max(last).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    begins = longest.withColumn("_new", F.coalesce(F.col(first) > F.date_add(reached, 1), F.lit(True)).cast("int"))
+    numbered = begins.withColumn("_episode", F.sum("_new").over(ordered))
+    return numbered.groupBy(*keys, "_episode").agg(F.min(first).alias(first), F.max(last).alias(last)).drop("_episode")
+
+
+def daily_census(episodes: DataFrame, keys: Sequence[str], first: str, last: str) -> DataFrame:
+    """Per ``keys`` and ``day`` with anyone there: how many are ``present``, ``admitted`` and ``discharged``.
+
+    Admissions and discharges are counted per day first; who is present follows
+    from their running sums.  No episode is spread over its days.
+    """
+    moves = F.inline(F.array(*(F.struct(F.col(d).alias("day"), F.lit(a).alias("a"), F.lit(1 - a).alias("d")) for d, a in ((first, 1), (last, 0)))))
+    daily = episodes.select(*keys, moves).groupBy(*keys, "day").agg(F.sum("a").alias("admitted"), F.sum("d").alias("discharged"))
+    ordered = Window.partitionBy(*keys).orderBy("day")
+    stay = F.sum(F.col("admitted") - F.col("discharged")).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    daily = daily.withColumns({"_stay": stay, "_next": F.lead("day").over(ordered)})
+    moved = F.struct("day", (F.col("_stay") + F.col("discharged")).alias("present"), "admitted", "discharged")
+    none = F.lit(0).cast("long")
+    quiet = F.when(
+        (F.col("_stay") > 0) & (F.date_diff("_next", "day") > 1),
+        F.transform(
+            F.sequence(F.date_add("day", 1), F.date_sub("_next", 1)),
+            lambda day: F.struct(day.alias("day"), F.col("_stay").alias("present"), none.alias("admitted"), none.alias("discharged")),
+        ),
+    )
+    return daily.select(*keys, F.inline(F.concat(F.array(moved), F.coalesce(quiet, F.array()))))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from registry_lake.functions.codes import code_format_ok, normalize_code
 from registry_lake.functions.ids import valid_id
+from registry_lake.functions.periods import month_index, month_key, period_columns
 from registry_lake.operators import codes
 from registry_lake.operators.marts import with_period
 from registry_lake.queries.sql import (
@@ -14,6 +15,7 @@ from registry_lake.queries.sql import (
     compact_year_sql,
     date_month_sql,
     date_year_sql,
+    month_key_sql,
     normalized_code_sql,
     valid_id_sql,
 )
@@ -214,3 +216,43 @@ def comorbidity_prevalence_by_year(spark: SparkSession, tables_dir: str) -> Data
     return persons.join(attended, "anio").select(
         "anio", "grp", "persons", "attended", (F.col("persons") / F.col("attended")).alias("share")
     )
+
+
+COMORBIDITY_PROGRESSION_SQL = f"""
+WITH d AS (SELECT personaid, {month_key_sql('encounters')} AS k, code FROM ({_DIAGNOSES_SQL})),
+s AS (SELECT personaid, c.grp, min(k // 100 * 12 + k % 100) AS start FROM d JOIN comorbidity_codes c ON starts_with(d.code, c.prefix)
+      WHERE k IS NOT NULL GROUP BY ALL),
+g AS (SELECT DISTINCT grp FROM comorbidity_codes)
+SELECT f.grp AS from_group, t.grp AS to_group,
+       CAST(count(a.personaid) FILTER (b.start IS NULL OR b.start > a.start) AS BIGINT) AS at_risk,
+       CAST(count(*) FILTER (b.start > a.start) AS BIGINT) AS progressed, avg(b.start - a.start) FILTER (b.start > a.start) AS mean_months
+FROM g f JOIN g t ON f.grp <> t.grp LEFT JOIN s a ON a.grp = f.grp LEFT JOIN s b ON b.personaid = a.personaid AND b.grp = t.grp
+GROUP BY ALL
+"""
+
+
+def comorbidity_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which comorbidity groups follow which in the same person, how often and after how many months.
+
+    A person has one start per group, so pairs are formed within a short array
+    and counted before they are shuffled.
+    """
+    prefixes = read_table(spark, tables_dir, "comorbidity_codes")
+    month = month_index(month_key(*period_columns(F.col("fechaid"), "compact")))
+    dated = _diagnoses(spark, tables_dir).select("personaid", month.alias("month"), "code").where("month is not null")
+    starts = codes.comorbidity_matches(dated, prefixes).groupBy("personaid", "grp").agg(F.min("month").alias("start"))
+    persons = starts.groupBy("personaid").agg(F.map_from_entries(F.collect_list(F.struct("grp", "start"))).alias("starts"))
+    groups = prefixes.agg(F.collect_set("grp").alias("groups"))  # one row, as long as the lookup has groups
+    pairs = groups.select("groups", F.explode("groups").alias("from_group")).select("from_group", F.explode("groups").alias("to_group"))
+
+    held = persons.select("starts", F.explode("starts").alias("from_group", "start"))
+    alone = held.groupBy("from_group").agg(F.count(F.lit(1)).alias("persons"))
+    both = held.select("from_group", "start", F.explode("starts").alias("to_group", "later"))
+    months = F.col("later") - F.col("start")
+    followed = both.where("from_group != to_group").groupBy("from_group", "to_group").agg(
+        F.count_if(months <= 0).alias("before"), F.count_if(months > 0).alias("progressed"), F.avg(F.when(months > 0, months)).alias("mean_months")
+    )
+    found = pairs.where("from_group != to_group").join(alone, "from_group", "left").join(followed, ["from_group", "to_group"], "left")
+    none = F.lit(0).cast("long")
+    at_risk = F.coalesce("persons", none) - F.coalesce("before", none)
+    return found.select("from_group", "to_group", at_risk.alias("at_risk"), F.coalesce("progressed", none).alias("progressed"), "mean_months")

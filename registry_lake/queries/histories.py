@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from registry_lake.functions.ids import valid_id
 from registry_lake.functions.periods import date_value, month_key, period_columns, strict_int
-from registry_lake.functions.text import strip_outer_space
+from registry_lake.functions.text import label
 from registry_lake.operators.codes import assign_category
-from registry_lake.operators.histories import numbered_history, seasonal_forecast, usual_range, with_earlier_dates
-from registry_lake.queries.sql import date_value_sql, id_sql, month_key_sql, valid_id_sql
+from registry_lake.operators.histories import daily_census, merged_stays, numbered_history, seasonal_forecast, usual_range, with_earlier_dates
+from registry_lake.queries.sql import date_value_sql, id_sql, label_sql, month_key_sql, valid_id_sql
 from registry_lake.registries import REGISTRIES
 from registry_lake.session import new_run_root
 from registry_lake.sinks.parquet import overwrite
@@ -58,11 +58,9 @@ def person_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-_SETTING_SQL = "nullif(regexp_replace(upper(ambitoatencion), '^[\\s\\x0b\\x1c-\\x1f\\x{85}\\x{a0}\\x{2000}-\\x{200a}\\x{3000}]+|[\\s\\x0b\\x1c-\\x1f\\x{85}\\x{a0}\\x{2000}-\\x{200a}\\x{3000}]+$', '', 'g'), '')"
-
 FOLLOWUP_CARE_BY_DOSES_SQL = f"""
 WITH f AS (
-  SELECT row_number() OVER () AS i, personaid, {date_value_sql('fecharegistro')} AS day, {_SETTING_SQL} AS care_setting
+  SELECT row_number() OVER () AS i, personaid, {date_value_sql('fecharegistro')} AS day, {label_sql('ambitoatencion')} AS care_setting
   FROM covid_followups WHERE {valid_id_sql('personaid')}),
 d AS (
   SELECT DISTINCT personabasicaid AS personaid, {date_value_sql('fechaaplicacion')} AS dose
@@ -82,10 +80,9 @@ def followup_care_by_doses(spark: SparkSession, tables_dir: str) -> DataFrame:
     followups = read_table(spark, tables_dir, "covid_followups").select("personaid", date_value(F.col("fecharegistro")).alias("day"), "ambitoatencion")
     doses = read_table(spark, tables_dir, "vaccine_doses").select(F.col("personabasicaid").alias("personaid"), date_value(F.col("fechaaplicacion")).alias("day"))
     known = valid_id(F.col("personaid"))
-    setting = F.upper(strip_outer_space(F.col("ambitoatencion")))
     per_day = (
         followups.where(known & F.col("day").between("2020-03-01", "2023-04-30"))
-        .groupBy("personaid", "day", F.when(setting != "", setting).alias("care_setting"))
+        .groupBy("personaid", "day", label(F.col("ambitoatencion")).alias("care_setting"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
     doses = doses.where(known & F.col("day").between("2021-01-01", "2023-12-31"))
@@ -167,3 +164,40 @@ def care_gap_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
             )
         )
     return parts[0].unionByName(parts[1])
+
+
+CENSUS_DAYS = ("2020-03-01", "2023-04-30")
+
+HOSPITAL_CENSUS_SQL = f"""
+WITH s AS (
+  SELECT personaid, municipioatencion AS municipality, {label_sql('ambitoatencion')} AS care_setting,
+         {date_value_sql('fechaingresoatencion')} AS entry, {date_value_sql('fechaegresoatencion')} AS leave
+  FROM covid_followups WHERE {valid_id_sql('personaid')}),
+p AS (
+  SELECT DISTINCT personaid, municipality, care_setting, CAST(unnest(generate_series(entry, least(greatest(entry, coalesce(leave, entry)), DATE '2023-05-01'), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM s WHERE care_setting IN ('HOSPITALARIO', 'UCI') AND entry BETWEEN DATE '2020-03-01' AND DATE '2023-04-30'),
+n AS (
+  SELECT *, lag(day) OVER w IS DISTINCT FROM day - 1 AS first, lead(day) OVER w IS DISTINCT FROM day + 1 AS last
+  FROM p WINDOW w AS (PARTITION BY personaid, municipality, care_setting ORDER BY day))
+SELECT day, municipality, care_setting, CAST(count(*) AS BIGINT) AS present,
+       CAST(count(*) FILTER (first) AS BIGINT) AS admitted, CAST(count(*) FILTER (last) AS BIGINT) AS discharged
+FROM n WHERE day <= DATE '2023-04-30' GROUP BY ALL
+"""
+
+
+def hospital_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """COVID patients in hospital and intensive care on each day, by municipality."""
+    stays = read_table(spark, tables_dir, "covid_followups").where(valid_id(F.col("personaid"))).select(
+        "personaid",
+        F.col("municipioatencion").alias("municipality"),
+        label(F.col("ambitoatencion")).alias("care_setting"),
+        date_value(F.col("fechaingresoatencion")).alias("entry"),
+        date_value(F.col("fechaegresoatencion")).alias("leave"),
+    )
+    stays = stays.where(F.col("care_setting").isin("HOSPITALARIO", "UCI") & F.col("entry").between(*CENSUS_DAYS))
+    # Greatest skips NULL.  A stay beyond the last day ends on the day after it, which is not reported.
+    until = F.least(F.greatest("entry", "leave"), F.date_add(F.lit(CENSUS_DAYS[1]).cast("date"), 1))
+    place = ["municipality", "care_setting"]
+    episodes = merged_stays(stays.withColumn("leave", until), ["personaid", *place], "entry", "leave")
+    census = daily_census(episodes, place, "entry", "leave").where(F.col("day") <= CENSUS_DAYS[1])
+    return census.select("day", *place, "present", "admitted", "discharged")

@@ -15,6 +15,10 @@ DATE_VALUE_SQL = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{
 NORMALIZED_CODE_SQL = "regexp_replace(upper({c}), '[.\\s\\x0b\\x1c-\\x1f\\x{{85}}\\x{{a0}}\\x{{1680}}\\x{{2000}}-\\x{{200a}}\\x{{2028}}\\x{{2029}}\\x{{202f}}\\x{{205f}}\\x{{3000}}]', '', 'g')"
 
 
+# Upper case without outer white space; NULL if nothing is left.
+LABEL_SQL = "nullif(regexp_replace(upper({c}), '^[\\s\\x0b\\x1c-\\x1f\\x{{85}}\\x{{a0}}\\x{{2000}}-\\x{{200a}}\\x{{3000}}]+|[\\s\\x0b\\x1c-\\x1f\\x{{85}}\\x{{a0}}\\x{{2000}}-\\x{{200a}}\\x{{3000}}]+$', '', 'g'), '')"
+
+
 def compact_year_sql(c: str) -> str:
     return COMPACT_YEAR_SQL.format(c=c)
 
@@ -64,3 +68,7 @@ def valid_id_sql(c: str) -> str:
 
 def normalized_code_sql(c: str) -> str:
     return NORMALIZED_CODE_SQL.format(c=c)
+
+
+def label_sql(c: str) -> str:
+    return LABEL_SQL.format(c=c)

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registry_lake.functions.periods import compact_year
+from registry_lake.functions.amounts import amount
+from registry_lake.functions.ids import valid_id
+from registry_lake.functions.periods import compact_year, month_key, period_columns
+from registry_lake.functions.text import label, strip_outer_space
+from registry_lake.operators.codes import assign_category
+from registry_lake.queries.sql import label_sql, month_key_sql, normalized_code_sql
 from registry_lake.registries import REGISTRY_NAMES
 from registry_lake.session import new_run_root
 from registry_lake.sinks.parquet import overwrite, overwrite_partitions, rows_per_file_cap, write_capped
@@ -67,3 +72,42 @@ def capped_file_write(spark: SparkSession, tables_dir: str, target_mib: int = 32
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+_COST_SQL = "CASE WHEN regexp_full_match({c}, '[0-9]+([.,][0-9]+)?') THEN TRY_CAST(replace({c}, ',', '.') AS DOUBLE) END"
+_WHOLE_SQL = "CASE WHEN regexp_full_match({c}, '[0-9]+') THEN TRY_CAST({c} AS INTEGER) END"
+
+ENCOUNTERS_TO_ANALYTIC_SQL = f"""
+SELECT nullif(personaid, '1') AS personaid, CAST({month_key_sql('encounters')} AS INTEGER) AS period_month,
+       {label_sql('municipiocd')} AS municipality, {label_sql('tipoeventoripsdesc')} AS event_type, {label_sql('sexodesc')} AS sex,
+       {_WHOLE_SQL.format(c=label_sql('edad'))} AS age, {_WHOLE_SQL.format(c=label_sql('numerodiasestancia'))} AS stay_days,
+       nullif({normalized_code_sql('dxprincipal')}, '') AS dx_code, g.category AS dx_category,
+       {_COST_SQL.format(c='costoconsulta')} AS consult_cost, {_COST_SQL.format(c='costoprocedimiento')} AS procedure_cost
+FROM encounters LEFT JOIN dx_groups g ON g.code = {normalized_code_sql('dxprincipal')}
+"""
+
+
+def encounters_to_analytic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every staged encounter with typed, cleaned columns, written to the analytic zone."""
+
+    def whole(column: str) -> Column:
+        digits = strip_outer_space(F.col(column))
+        return F.when(digits.rlike(r"^[0-9]+\z"), digits.try_cast("int"))
+
+    rows = assign_category(read_table(spark, tables_dir, "encounters"), "dxprincipal", read_table(spark, tables_dir, "dx_groups"))
+    typed = rows.select(
+        F.when(valid_id(F.col("personaid")), F.col("personaid")).alias("personaid"),
+        month_key(*period_columns(F.col("fechaid"), "compact")).cast("int").alias("period_month"),
+        label(F.col("municipiocd")).alias("municipality"),
+        label(F.col("tipoeventoripsdesc")).alias("event_type"),
+        label(F.col("sexodesc")).alias("sex"),
+        whole("edad").alias("age"),
+        whole("numerodiasestancia").alias("stay_days"),
+        F.when(F.col("code") != "", F.col("code")).alias("dx_code"),
+        F.col("category").alias("dx_category"),
+        amount(F.col("costoconsulta")).alias("consult_cost"),
+        amount(F.col("costoprocedimiento")).alias("procedure_cost"),
+    )
+    path = f"{new_run_root(spark, 'encounters')}/analytic/encounters"
+    overwrite(typed, path)
+    return spark.read.parquet(path)

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from registry_lake.operators.histories import numbered_history, seasonal_forecast, usual_range, with_earlier_dates
+from registry_lake.operators.histories import daily_census, merged_stays, numbered_history, seasonal_forecast, usual_range, with_earlier_dates
 from registry_lake.queries import histories
 
 
@@ -66,3 +66,19 @@ def test_expected_encounters_are_near_those_of_the_year_before_the_pandemic(spar
     naive = sum(abs(before[r["category"], str(r["period_month"] - 100)] - r["observed"]) for r in check)
     assert all(before[r["category"], str(r["period_month"])] == r["observed"] for r in check)
     assert error <= max(1.1 * naive, 0.05 * sum(r["observed"] for r in check))
+
+
+def test_stays_become_episodes_and_a_census(spark):
+    pick, start = random.Random(2), date(2021, 1, 1)
+    stays = [(pick.choice("aaaab"), pick.choice([None, "x"]), start + timedelta(k := pick.randrange(60)), start + timedelta(k + pick.randrange(4))) for _ in range(40)]
+    days = {(person, place, first + timedelta(k)) for person, place, first, last in stays for k in range((last - first).days + 1)}
+    expected = {}
+    for person, place, day in days:
+        counts = expected.setdefault((place, day), [0, 0, 0])
+        counts[0] += 1
+        counts[1] += (person, place, day - timedelta(1)) not in days
+        counts[2] += (person, place, day + timedelta(1)) not in days
+    rows = spark.createDataFrame(stays + stays[:5], "person string, place string, first date, last date")
+    found = daily_census(merged_stays(rows, ["person", "place"], "first", "last"), ["place"], "first", "last").collect()
+    assert len(found) == len(expected)
+    assert {(r["place"], r["day"]): [r["present"], r["admitted"], r["discharged"]] for r in found} == expected
