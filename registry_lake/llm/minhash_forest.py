@@ -10,8 +10,10 @@ and no group of documents is ever compared pair by pair.
 A document's candidates are its nearest neighbours and, of a wider
 neighbourhood, the one whose sketch agrees best.  First each document is
 compared with its best candidate.  Candidates that this leaves in different
-groups are then compared too.  Every link is confirmed on the full sets of
-shingles.
+groups are then compared too, and so is each with the hub of the other's group,
+which has the most keys that are the commonest of the group.  In a large group of
+edited copies, the text that they all come from is seldom a neighbour, but it is
+the hub.  Every link is confirmed on the full sets of shingles.
 
 Documents with equal sets are one from the start.  Other links are found with
 a probability, which grows with the number of orders.
@@ -128,6 +130,16 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
     return pairs.select("a", "b").join(one, "a").join(other, "b").mapInPandas(compare, "a long, b long")
 
 
+def _with_hubs(groups: DataFrame, classes: DataFrame) -> DataFrame:
+    """``groups`` with the ``hub`` of each group, the document with the most keys that are their order's commonest there."""
+    keys = groups.join(classes.select(F.col("doc_id").alias("node"), F.posexplode("keys").alias("place", "key")), "node")
+    times = keys.groupBy("component", "place", "key").agg(F.count("*").alias("times"))
+    common = times.groupBy("component", "place").agg(F.max(F.struct("times", "key")).alias("most")).select("component", "place", "most.key")
+    typical = keys.join(common, ["component", "place", "key"]).groupBy("component", "node").agg(F.count("*").alias("times"))
+    hubs = typical.groupBy("component").agg(F.max_by("node", F.struct("times", -F.col("node"))).alias("hub"))
+    return groups.join(hubs, "component")
+
+
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = 80) -> DataFrame:
     """Per document its ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links lead to.
 
@@ -152,12 +164,14 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     best = pairs.withColumn("end", F.explode(F.array("a", "b"))).groupBy("end").agg(chosen).select("best.a", "best.b").distinct()
     near = stored(_confirmed(best, texts, width, percent), "near-links")
 
-    groups = stored(connected_components(near, "a", "b"), "groups")
-    placed = pairs.join(best, ["a", "b"], "left_anti")
+    groups = stored(_with_hubs(connected_components(near, "a", "b"), classes), "groups")
+    placed = pairs
     for end in ("a", "b"):
-        placed = placed.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}")), end, "left")
-    apart = placed.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
-    far = _confirmed(stored(apart.select("a", "b"), "apart"), texts, width, percent)
+        group = groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"), F.col("hub").alias(f"hub_{end}"))
+        placed = placed.join(group, end, "left").withColumns({c: F.coalesce(c, end) for c in (f"group_{end}", f"hub_{end}")})
+    ends = [F.struct(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")) for x in ("a", "hub_a") for y in ("b", "hub_b")]
+    apart = placed.where("group_a != group_b").select(F.explode(F.array(*ends)).alias("pair")).select("pair.*").distinct()
+    far = _confirmed(stored(apart.join(best, ["a", "b"], "left_anti"), "apart"), texts, width, percent)
 
     components = connected_components(near.unionByName(far), "a", "b").select(F.col("node").alias("doc_id"), "component")
     found = classes.join(components, "doc_id", "left").select("set_a", "set_b", F.coalesce("component", "doc_id").alias("component"))

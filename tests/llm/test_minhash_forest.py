@@ -45,3 +45,16 @@ def test_groups_of_edited_copies_equal_all_pairs(spark):
             texts[100 * copy + g] = " ".join(words)
     got = minhash_forest.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 2).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == groups(texts, 2)
+
+
+def test_edited_copies_that_only_their_source_links_are_one_group(spark):
+    """Every copy is barely similar to the one text it comes from, and to no other copy."""
+    pick, texts = random.Random(11), {0: prose(900, 200)}
+    base = texts[0].split()
+    for copy in range(1, 250):
+        words = list(base)
+        for at in pick.sample(range(0, len(base), 2), 10):
+            words[at] = f"new{copy}x{at}"
+        texts[copy] = " ".join(words)
+    got = minhash_forest.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 2).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == groups(texts, 2)
