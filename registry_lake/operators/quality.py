@@ -3,7 +3,7 @@
 Profiles are aggregations over whole tables: every column of a table is
 profiled from one scan (the columns are stacked and aggregated with partial
 aggregation before the shuffle), and repeated-row counts group on all
-columns, NULL equal to NULL.
+columns, NULL equal to NULL, with a SHA-256 digest in place of all text.
 """
 
 from __future__ import annotations
@@ -39,9 +39,13 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 def duplicate_profile(df: DataFrame) -> DataFrame:
     """``(rows, distinct_rows, duplicate_rows, max_copies)`` of a whole table."""
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    texts = [name for name, kind in df.dtypes if kind == "string"]
+    # Lengths tell null from empty, and keep apart texts that are cut into columns differently.
+    lengths = F.concat_ws(",", *(F.coalesce(F.octet_length(c), F.lit(-1)).cast("string") for c in texts))
+    digest = F.unhex(F.sha2(F.concat_ws("|", lengths, *texts), 256)).alias("_digest")
+    copies = df.groupBy(digest, *(c for c in df.columns if c not in texts)).agg(F.count(F.lit(1)).alias("_copies"))
     return copies.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        F.coalesce(F.max("n"), F.lit(0)).cast("long").alias("max_copies"),
+        F.coalesce(F.max("_copies"), F.lit(0)).cast("long").alias("max_copies"),
     ).select("rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("duplicate_rows"), "max_copies")
