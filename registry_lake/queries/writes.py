@@ -13,7 +13,7 @@ from registry_lake.operators.codes import assign_category
 from registry_lake.queries.sql import label_sql, month_key_sql, normalized_code_sql
 from registry_lake.registries import REGISTRY_NAMES
 from registry_lake.session import new_run_root
-from registry_lake.sinks.parquet import overwrite, overwrite_partitions, rows_per_file_cap, write_capped
+from registry_lake.sinks.parquet import open_partitions, overwrite, overwrite_partitions, rows_per_file_cap, write_capped
 from registry_lake.sources.tables import read_table
 
 
@@ -22,10 +22,11 @@ def write_by_year(df: DataFrame, path: str, period_column: str = "fechaid", year
     period; NULL rows in their own partition).  With ``years``, only those
     partitions are replaced and every other stored year stays untouched."""
     with_year = df.withColumn("anio", compact_year(F.col(period_column)))
-    if years is None:
-        overwrite(with_year, path, partition_by=["anio"])
-    else:
-        overwrite_partitions(with_year.where(F.col("anio").isin(list(years))), path, ["anio"])
+    with open_partitions(df.sparkSession):
+        if years is None:
+            overwrite(with_year, path, partition_by=["anio"])
+        else:
+            overwrite_partitions(with_year.where(F.col("anio").isin(list(years))), path, ["anio"])
 
 
 PARTITION_BY_PERIOD_SQL = """
