@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from registry_lake.operators.quality import duplicate_profile
 
 
@@ -11,4 +13,5 @@ def test_repeated_rows_are_counted_without_moving_their_text(spark, capsys):
     assert tuple(profile.first()) == (9, 7, 2, 2)
     capsys.readouterr()
     profile.explain()
-    assert "hashpartitioning(_digest" in capsys.readouterr().out
+    keys = re.findall(r"hashpartitioning\((.*)", capsys.readouterr().out)
+    assert keys and not any(re.search(r"\b[ab]#", k) for k in keys)
