@@ -23,7 +23,7 @@ from registry_lake.registries import (
     FOLLOWUP_FLAGS,
     VACCINATION_KEYS,
 )
-from registry_lake.sinks.parquet import fan_out, overwrite, replace_partitions, run_concurrently
+from registry_lake.sinks.parquet import fan_out, open_partitions, overwrite, replace_partitions, run_concurrently
 from registry_lake.sources.tables import select_periods
 
 
@@ -40,23 +40,26 @@ def write_breakdown_marts(
     records, in one read.  Each of the others is summed from the smallest
     written table that has its keys.  ``write`` stores a table at its path;
     ``rows`` says which rows of a written table are summed, by default all.
+    The finest table has almost as many rows as there are records, so no write
+    sorts its rows by partition.
     """
     parents = marts.breakdown_parents(ENCOUNTER_BREAKDOWNS)
     paths = {n: f"{analytic_root}/{breakdown_table_name(n)}" for n in parents}
     columns = {n: ["anio", "mes", *keys] for n, keys in enumerate(ENCOUNTER_BREAKDOWNS, start=1)}
     done = {n for n, parent in parents.items() if parent is None}
     long_df = marts.breakdown_mart(encounters, "fechaid", "compact", ENCOUNTER_BREAKDOWNS, ENCOUNTER_DIMENSIONS, numbers=sorted(done))
-    fan_out(spark, long_df, "breakdown", [(breakdown_table_name(n), n, [*columns[n], "total"]) for n in sorted(done)], analytic_root, write)
 
     def summed(n: int) -> None:
         parent = spark.read.parquet(paths[parents[n]])
         parent = parent if rows is None else parent.where(rows)
         write(parent.groupBy(*columns[n]).agg(F.sum("total").alias("total")), paths[n])
 
-    while len(done) < len(parents):
-        ready = [n for n, parent in parents.items() if n not in done and parent in done]
-        run_concurrently([lambda n=n: summed(n) for n in ready])
-        done.update(ready)
+    with open_partitions(spark):
+        fan_out(spark, long_df, "breakdown", [(breakdown_table_name(n), n, [*columns[n], "total"]) for n in sorted(done)], analytic_root, write)
+        while len(done) < len(parents):
+            ready = [n for n, parent in parents.items() if n not in done and parent in done]
+            run_concurrently([lambda n=n: summed(n) for n in ready])
+            done.update(ready)
     return {breakdown_table_name(n): path for n, path in paths.items()}
 
 

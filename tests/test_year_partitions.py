@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from registry_lake.plans.marts_job import write_breakdown_marts
 from registry_lake.queries.writes import write_by_year
+from registry_lake.registries import ENCOUNTER_DIMENSIONS
+from registry_lake.sinks.parquet import overwrite
 
 
 def test_rows_are_not_sorted_by_year_to_be_written(spark, tmp_path):
@@ -26,3 +29,16 @@ def test_rows_are_not_sorted_by_year_to_be_written(spark, tmp_path):
     write_by_year(Watched(), str(tmp_path / "t"))
     assert seen == [64] and spark.conf.get(setting) == before
     assert spark.read.parquet(str(tmp_path / "t")).groupBy("anio").count().where("count = 20").count() == 5
+
+
+def test_breakdowns_are_not_sorted_by_partition_to_be_written(spark, tmp_path):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, seen = spark.conf.get(setting), []
+    encounters = spark.createDataFrame([(f"{2010 + i % 5}01", *[str(i)] * len(ENCOUNTER_DIMENSIONS)) for i in range(10)], ["fechaid", *ENCOUNTER_DIMENSIONS])
+
+    def write(df, path):
+        seen.append(int(spark.conf.get(setting)))
+        overwrite(df, path, ["anio"])
+
+    write_breakdown_marts(spark, encounters, str(tmp_path), write)
+    assert seen == [64] * 12 and spark.conf.get(setting) == before
