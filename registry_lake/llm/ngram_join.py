@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registry_lake.llm.sketch import cell_levels
@@ -64,13 +64,21 @@ def _entries(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.mapInPandas(run, schema)
 
 
-def _candidates(left: DataFrame, right: DataFrame, same: Column, percent: int) -> DataFrame:
-    """Pairs ``(a, b, n_a, n_b)`` of rows for one shingle that may link; every link that shares all its rows here is one.
+def _enough(shared: Column, n_a: Column, n_b: Column, percent: int) -> Column:
+    """Whether documents of these sizes can link if their first fragments share no more than ``shared`` shingles.
 
-    A link needs an overlap of p / (100 + p) of both sizes together.  That
-    bounds the ratio of the sizes and the number of differing bits of the
-    signatures.  It also says how many shingles the first fragments share at
-    least, as no more than the rest of a document can follow.
+    A link needs an overlap of p / (100 + p) of both sizes together, and no
+    more than the rest of a document can follow its first fragment.
+    """
+    rest = F.ceil(percent * F.greatest(n_a, n_b) / 100) - 1
+    return (100 + percent) * (shared + rest) >= percent * (n_a + n_b)
+
+
+def _meetings(left: DataFrame, right: DataFrame, same: Column, percent: int) -> DataFrame:
+    """``(a, b, n_a, n_b, weight)`` for every two rows for one shingle whose documents may link.
+
+    The overlap that a link needs bounds the ratio of the sizes and the number
+    of differing bits of the signatures.
     """
     both = F.col("l.n") + F.col("r.n")
     differing = sum(F.bit_count(F.col(f"l.s{k}").bitwiseXOR(F.col(f"r.s{k}"))) for k in range(SIGNATURE))
@@ -80,10 +88,29 @@ def _candidates(left: DataFrame, right: DataFrame, same: Column, percent: int) -
         & ((100 + percent) * differing <= (100 - percent) * both)
     )
     pairs = left.alias("l").join(right.alias("r"), (F.col("l.token") == F.col("r.token")) & same & possible)
-    keys = (F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"), F.col("l.n").alias("n_a"), F.col("r.n").alias("n_b"))
-    rest = F.ceil(percent * F.greatest("n_a", "n_b") / 100) - 1
-    enough = (100 + percent) * (F.col("shared") + rest) >= percent * (F.col("n_a") + F.col("n_b"))
-    return pairs.groupBy(*keys).agg(F.sum("l.weight").alias("shared")).where(enough).drop("shared")
+    return pairs.select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"), F.col("l.n").alias("n_a"), F.col("r.n").alias("n_b"), "l.weight")
+
+
+def _star_pairs(hubs: DataFrame, shared: DataFrame, same: Column, percent: int) -> DataFrame:
+    """Pairs ``(a, b, n_a, n_b)`` of a hub and a document whose first fragments share enough for a link."""
+    counted = _meetings(hubs, shared, same, percent).groupBy("a", "b", "n_a", "n_b").agg(F.sum("weight").alias("shared"))
+    return counted.where(_enough(F.col("shared"), F.col("n_a"), F.col("n_b"), percent)).drop("shared")
+
+
+def _crossing_pairs(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b, n_a, n_b)`` of documents in different components that may link; no link is missing.
+
+    Each document's shingles are ordered again, now by how many documents have
+    them here.  Of the shingles that a pair shares, the rarest has all others
+    behind it in both documents.  So two documents meet only at shingles with
+    enough behind them for a link, and common ones rarely bring any together.
+    """
+    reach = (F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("times"))
+    open_tokens = placed.groupBy("token").agg(*reach).where("x < y").select("token", "times")
+    onward = Window.partitionBy("doc_id").orderBy(F.desc("times"), F.desc("token")).rowsBetween(Window.unboundedPreceding, 0)
+    apart = placed.join(open_tokens, "token").withColumn("onward", F.sum("weight").over(onward)).drop("times")
+    behind = _enough(F.least("l.onward", "r.onward"), F.col("l.n"), F.col("r.n"), percent)
+    return _meetings(apart, apart, (F.col("l.component") != F.col("r.component")) & behind, percent).drop("weight").distinct()
 
 
 def _merged(tokens: DataFrame) -> DataFrame:
@@ -144,15 +171,12 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int
     row = F.struct("doc_id", "n", "weight", *(f"s{k}" for k in range(SIGNATURE)))
     size = F.floor(F.log(F.col("n")) / F.log(F.lit(100 / percent)))
     hubs = shared.groupBy("token", size.alias("size")).agg(F.min(row).alias("hub")).select("token", "size", "hub.*")
-    stars = _candidates(hubs, shared.withColumn("size", size), F.col("l.size") == F.col("r.size"), percent)
+    stars = _star_pairs(hubs, shared.withColumn("size", size), F.col("l.size") == F.col("r.size"), percent)
     near = stored(_links(stored(stars, "stars"), docs, width, percent), "star-links")
     joined = connected_components(near, "a", "b").select(F.col("node").alias("doc_id"), "component")
 
     placed = shared.join(joined, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    open_tokens = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("token")
-    apart = placed.join(open_tokens, "token", "left_semi")
-    crossing = _candidates(apart, apart, F.col("l.component") != F.col("r.component"), percent)
-    far = _links(stored(crossing, "crossing"), docs, width, percent)
+    far = _links(stored(_crossing_pairs(placed, percent), "crossing"), docs, width, percent)
     components = connected_components(near.unionByName(far), "a", "b").select(F.col("node").alias("class"), "component")
 
     members = members.withColumn("class", F.coalesce("first.doc_id", "doc_id"))

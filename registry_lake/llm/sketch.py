@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -11,11 +12,21 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CELL_BITS = 20
+CELL_BITS = 22
 # Counts travel in this many slices, which are summed in parallel.
 SLICES = 64
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in the smallest type that holds them, compressed."""
+    return zlib.compress(counts.astype(np.min_scalar_type(counts.max())).tobytes(), 1)
+
+
+def _unpacked(packed: bytes, cells: int) -> np.ndarray:
+    raw = zlib.decompress(packed)
+    return np.frombuffer(raw, f"u{len(raw) // cells}")
+
+
 def cell_levels(docs: DataFrame, hashes: Callable[[str | None], np.ndarray], bits: int = CELL_BITS) -> np.ndarray:
     """A small number for each of the ``2 ** bits`` cells of hashes: 0, or more the more often they occur.
 
@@ -24,38 +35,33 @@ def cell_levels(docs: DataFrame, hashes: Callable[[str | None], np.ndarray], bit
     any corpus, so it can be broadcast.
     """
     cells = 1 << bits
+    width = cells // SLICES
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, waiting, held = np.zeros(cells, np.uint32), [], 0
+        total = np.zeros(cells, np.uint32)
         for b in batches:
             for text in b["text"]:
-                waiting.append((hashes(text) >> np.uint64(64 - bits)).astype(np.int64))
-                held += len(waiting[-1])
-                if held > cells:
-                    total += np.bincount(np.concatenate(waiting), minlength=cells).astype(np.uint32)
-                    waiting, held = [], 0
-        if held:
-            total += np.bincount(np.concatenate(waiting), minlength=cells).astype(np.uint32)
+                np.add.at(total, (hashes(text) >> np.uint64(64 - bits)).astype(np.int64), 1)
         if total.any():
             part = TaskContext.get().partitionId()
-            yield pd.DataFrame([(k, part, s.tobytes()) for k, s in enumerate(np.split(total, SLICES))], columns=["slice", "part", "counts"])
+            yield pd.DataFrame([(k, part, _packed(s)) for k, s in enumerate(np.split(total, SLICES))], columns=["slice", "part", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, first = np.zeros(cells // SLICES, np.int64), None
+        total, first = np.zeros(width, np.int64), None
         for b in batches:
             first = first or (b["slice"][0].as_py(), b["part"][0].as_py())
             for counts in b["counts"]:
-                raw = np.frombuffer(counts.as_buffer(), np.uint8)
-                total += raw.view(np.uint32 if len(raw) * SLICES == 4 * cells else np.int64)
-        yield pa.RecordBatch.from_pydict({"slice": pa.array([first[0]], pa.int32()), "part": pa.array([first[1]], pa.int32()), "counts": pa.array([total.tobytes()], pa.binary())})
+                total += _unpacked(counts.as_buffer(), width).astype(np.int64)
+        yield pa.RecordBatch.from_pydict({"slice": pa.array([first[0]], pa.int32()), "part": pa.array([first[1]], pa.int32()), "counts": pa.array([_packed(total)], pa.binary())})
 
     schema = "slice int, part int, counts binary"
     counted = docs.select("text").mapInPandas(count, schema)
     some = counted.groupBy("slice", F.pmod("part", F.lit(256))).applyInArrow(add, schema)
     rows = some.groupBy("slice").applyInArrow(add, schema).collect()  # SLICES rows at most
-    total = np.zeros((SLICES, cells // SLICES), np.int64)
+    mean = sum(int(_unpacked(r["counts"], width).sum()) for r in rows) / cells
+    levels = np.zeros((SLICES, width), np.uint8)
     for r in rows:
-        total[r["slice"]] = np.frombuffer(r["counts"], np.int64)
-    more = total.ravel() - total.mean()
-    clear = more > 8 + 4 * np.sqrt(total.mean())
-    return np.where(clear, np.ceil(2 * np.log2(np.maximum(more, 1))), 0).astype(np.uint8)
+        more = _unpacked(r["counts"], width) - mean
+        clear = more > 8 + 4 * np.sqrt(mean)
+        levels[r["slice"]] = np.where(clear, np.ceil(2 * np.log2(np.maximum(more, 1))), 0)
+    return levels.ravel()

@@ -31,6 +31,37 @@ def test_similar_documents_equal_all_pairs(docs, nothing, texts):
     assert ngram_join.similar_documents(nothing).count() == 0
 
 
+def _rows_of_joins(plan) -> list[int]:
+    """How many rows each join of an executed plan made, the last join first."""
+    name = plan.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return _rows_of_joins(plan.executedPlan())
+    if name.endswith("QueryStageExec"):
+        return _rows_of_joins(plan.plan())
+    own = [plan.metrics().get("numOutputRows").get().value()] if name.endswith("JoinExec") else []
+    children = plan.children()
+    return own + [n for i in range(children.size()) for n in _rows_of_joins(children.apply(i))]
+
+
+def test_documents_that_share_a_few_passages_are_not_paired(spark, monkeypatch):
+    """The texts are made up for the test: long ones with three of five passages each, and two that are similar."""
+    passages = [prose(100 + k, 30) for k in range(5)]
+    texts = ["\n".join([prose(i, 1000), *three]) for i, three in enumerate(itertools.combinations(passages, 3))]
+    texts.append(texts[4].replace("\n", " changed\n", 10))
+    rows, stored = [], ngram_join.stored
+
+    def watched(df, name):
+        if name == "crossing":
+            df.collect()
+            rows.extend(_rows_of_joins(df._jdf.queryExecution().executedPlan()))
+        return stored(df, name)
+
+    monkeypatch.setattr(ngram_join, "stored", watched)
+    found = ngram_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: i if i < 10 else 4 for i in range(11)}
+    assert rows and rows[0] <= len(texts)
+
+
 def test_repeated_passages_go_once_found(docs, nothing, texts):
     spots, cut, seen = {}, defaultdict(set), defaultdict(list)
     for i, t in enumerate(texts):
