person_timeline: number most persons after a single shuffle

Symptom: the job shuffled 375 MB for 0.09 GB of tables, moving every row three times.
Evidence: rows were counted by all columns, moved again by person and month, and once more to join the offsets of the months. That protects tasks from persons with very many rows, but everybody paid for it.
Fix: persons with more than a thousandth of all rows are found without a shuffle and still numbered month by month; all others are numbered in one window by person. The tables are scanned once more for that.
Effect: at 1 GB of input CPU 945 -> 679 s, shuffle 4.19 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.18 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 872 -> 436 MB; at 6 GB of input CPU 4374 -> 2348 s, shuffle 26.14 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 7.13 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 705 -> 302 MB; with hot keys, at 1 GB of input CPU 880 -> 580 s, shuffle 4.17 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 1.17 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 872 -> 436 MB.

@@ -1,8 +1,8 @@
 """Ordered histories of persons, and events matched with what came before them.
 
-A few person ids hold a large part of all rows.  Rows that are equal in all
-that matters are counted before anything is ordered, and positions come from
-the counts, so that no task ever gets all rows of one person.
+A few person ids hold a large part of all rows.  For these, rows that are equal
+in all that matters are counted before anything is ordered, and positions come
+from the counts, so that no task ever gets all rows of such a person.
 """
 
 from __future__ import annotations
@@ -12,14 +12,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A person with a larger share of all rows than this is numbered month by month.
+FREQUENT_SHARE = 0.001
+
 
 def numbered_history(events: DataFrame, person: str, period: str, details: Sequence[str], position: str = "position") -> DataFrame:
     """``events`` with each person's rows numbered from 1, by ``period`` (NULL last) and then ``details`` (NULL first).
 
-    ``events`` has no columns but these.  Equal rows are counted first.  A
-    person's months are then numbered by their counts, and the rows of each
-    month on their own, so a window holds either the months of one person or
-    the different rows of one month.
+    ``events`` has no columns but these; rows without a person are left out.
+    Most persons have few rows, which are numbered where they meet after one
+    shuffle.  The frequent ones, at most ``1 / FREQUENT_SHARE``, are found
+    without a shuffle.  A few others may be among them, with the same result.
+    """
+    known = events.where(F.col(person).isNotNull())
+    frequent = F.col(person).isin(known.freqItems([person], FREQUENT_SHARE).first()[0])
+    ordered = Window.partitionBy(person).orderBy(F.asc_nulls_last(period), *(F.asc_nulls_first(c) for c in details))
+    others = known.where(~frequent).select(person, period, *details, F.row_number().over(ordered).cast("long").alias(position))
+    return others.unionByName(_numbered_by_month(known.where(frequent), person, period, details, position))
+
+
+def _numbered_by_month(events: DataFrame, person: str, period: str, details: Sequence[str], position: str) -> DataFrame:
+    """The same numbers for persons with very many rows.
+
+    Equal rows are counted first.  A person's months are then numbered by their
+    counts, and the rows of each month on their own, so a window holds either
+    the months of one person or the different rows of one month.
     """
     distinct = events.groupBy(person, period, *details).agg(F.count(F.lit(1)).alias("_n"))
     before = (Window.unboundedPreceding, -1)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from registry_lake.operators.histories import daily_census, merged_stays, numbered_history, seasonal_forecast, usual_range, with_earlier_dates
@@ -22,6 +24,28 @@ def test_positions_of_a_very_frequent_person(spark):
         assert sorted((r["position"], *tuple(r)[:4]) for r in got if r["p"] == person) == [(i, *r) for i, r in enumerate(own, 1)]
 
 
+def test_persons_with_few_rows_are_numbered_after_one_shuffle(spark):
+    pick = random.Random(2)
+    people = ["often"] * 900 + [None] * 20 + [f"p{pick.randrange(1500)}" for _ in range(3000)]
+    rows = [(p, pick.choice([None, 202001, 202002]), pick.choice("xy"), pick.choice([None, "", "é", "Z"])) for p in people]
+    rows += rows[::7]  # some rows come twice
+    got = numbered_history(spark.createDataFrame(rows, "p string, m int, s string, d string"), "p", "m", ["s", "d"])
+    own = {}
+    for r in sorted((r for r in rows if r[0] is not None), key=lambda r: (r[1] is None, r[1] or 0, r[2], r[3] is not None, r[3] or "")):
+        own.setdefault(r[0], []).append(r)
+    assert sorted(map(str, got.select("position", "p", "m", "s", "d").toLocalIterator())) == sorted(
+        str(Row(position=i, p=p, m=m, s=s, d=d)) for found in own.values() for i, (p, m, s, d) in enumerate(found, 1)
+    )
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(p#\d+, \d+\)", plan), "no shuffle by person alone"
+
+
+def test_history_without_rows(spark):
+    nothing = spark.createDataFrame([], "p string, m int, s string, d string")
+    assert numbered_history(nothing, "p", "m", ["s", "d"]).collect() == []
+    assert numbered_history(spark.createDataFrame([(None, 202001, "x", "y")], nothing.schema), "p", "m", ["s", "d"]).collect() == []
+
+
 def test_only_earlier_dates_count(spark):
     day = date(2021, 1, 1)
     events = [("a", day + timedelta(k), k) for k in (0, 5, 9)] + [("b", day, 7)]
