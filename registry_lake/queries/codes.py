@@ -235,24 +235,33 @@ def comorbidity_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which comorbidity groups follow which in the same person, how often and after how many months.
 
     A person has one start per group, so pairs are formed within a short array
-    and counted before they are shuffled.
+    and counted before they are shuffled.  Until then groups are numbers, which
+    take less room than their names.  A group paired with itself counts the
+    persons who have it, so the starts are read once.
     """
     prefixes = read_table(spark, tables_dir, "comorbidity_codes")
+    groups = prefixes.agg(F.sort_array(F.collect_set("grp")).alias("groups"))  # one row, as long as the lookup has groups
+    pairs = groups.select("groups", F.explode("groups").alias("from_group")).select("from_group", F.explode("groups").alias("to_group"))
+    names = F.array(*map(F.lit, groups.first()["groups"])).cast("array<string>")
+    numbered = prefixes.select("prefix", F.array_position(names, F.col("grp")).cast("int").alias("grp"))
+
     month = month_index(month_key(*period_columns(F.col("fechaid"), "compact")))
     dated = _diagnoses(spark, tables_dir).select("personaid", month.alias("month"), "code").where("month is not null")
-    starts = codes.comorbidity_matches(dated, prefixes).groupBy("personaid", "grp").agg(F.min("month").alias("start"))
+    starts = codes.comorbidity_matches(dated, numbered).groupBy("personaid", "grp").agg(F.min("month").alias("start"))
     persons = starts.groupBy("personaid").agg(F.map_from_entries(F.collect_list(F.struct("grp", "start"))).alias("starts"))
-    groups = prefixes.agg(F.collect_set("grp").alias("groups"))  # one row, as long as the lookup has groups
-    pairs = groups.select("groups", F.explode("groups").alias("from_group")).select("from_group", F.explode("groups").alias("to_group"))
 
-    held = persons.select("starts", F.explode("starts").alias("from_group", "start"))
-    alone = held.groupBy("from_group").agg(F.count(F.lit(1)).alias("persons"))
-    both = held.select("from_group", "start", F.explode("starts").alias("to_group", "later"))
+    held = persons.select("starts", F.explode("starts").alias("from", "start"))
+    both = held.select("from", "start", F.explode("starts").alias("to", "later"))
     months = F.col("later") - F.col("start")
-    followed = both.where("from_group != to_group").groupBy("from_group", "to_group").agg(
-        F.count_if(months <= 0).alias("before"), F.count_if(months > 0).alias("progressed"), F.avg(F.when(months > 0, months)).alias("mean_months")
+    counted = both.groupBy("from", "to").agg(
+        F.count(F.lit(1)).alias("persons"),
+        F.count_if(months <= 0).alias("before"),
+        F.count_if(months > 0).alias("progressed"),
+        F.avg(F.when(months > 0, months)).alias("mean_months"),
     )
-    found = pairs.where("from_group != to_group").join(alone, "from_group", "left").join(followed, ["from_group", "to_group"], "left")
+    followed = counted.withColumns({"from_group": F.element_at(names, F.col("from")), "to_group": F.element_at(names, F.col("to"))})
+    having = F.max(F.when(F.col("from_group") == F.col("to_group"), F.col("persons"))).over(Window.partitionBy("from_group"))
+    found = pairs.join(followed, ["from_group", "to_group"], "left").withColumn("persons", having).where("from_group != to_group")
     none = F.lit(0).cast("long")
     at_risk = F.coalesce("persons", none) - F.coalesce("before", none)
     return found.select("from_group", "to_group", at_risk.alias("at_risk"), F.coalesce("progressed", none).alias("progressed"), "mean_months")
