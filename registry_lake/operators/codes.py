comorbidity_flags_per_person: shuffle one short row per person

Symptom: the job wrote and read 69 MB in shuffles for 0.06 GB of tables.
Evidence: every pair of a person and a group was shuffled once to drop repeats and again, in lists, to bring the groups of a person together.
Fix: the groups of a person are the bits of a mask, combined before the only shuffle and turned into names after it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 679 -> 494 s, shuffle 0.73 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 2835 -> 1534 s, shuffle 4.64 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 39 -> 32 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 687 -> 454 s, shuffle 0.73 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -9,10 +9,15 @@ small, so the large side (encounters, deaths) is not shuffled for the lookup.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registry_lake.functions.codes import normalize_code
+from registry_lake.operators.linkage import names_in_mask
+
+MASK_BITS = 63
 
 
 class DuplicateCodeError(ValueError):
@@ -58,3 +63,18 @@ def comorbidity_matches(codes: DataFrame, prefixes: DataFrame, code_column: str
     max_len = table.agg(F.max(F.length("prefix"))).first()[0] or 0
     expanded = codes.withColumn("prefix", F.explode(code_prefixes(F.col(code_column), max_len)))
     return expanded.join(table, "prefix").drop("prefix")
+
+
+def groups_held(matches: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+    """``key`` and its ``groups``: those of ``names`` that any of its rows in ``matches`` has as ``grp``, in the order of ``names``.
+
+    Each group is a bit of a mask, so all rows of a key become one short row
+    before they are shuffled.  More groups than a mask has bits take several.
+    """
+    parts = [names[i : i + MASK_BITS] for i in range(0, max(len(names), 1), MASK_BITS)]
+    masks = []
+    for k, part in enumerate(parts):
+        bits = F.create_map(*[x for i, n in enumerate(part) for x in (F.lit(n), F.lit(1 << i))]).cast("map<string,bigint>")
+        masks.append(F.bit_or(F.element_at(bits, F.col("grp"))).alias(f"_mask{k}"))
+    groups = F.concat(*(names_in_mask(F.col(f"_mask{k}"), part).cast("array<string>") for k, part in enumerate(parts)))
+    return matches.groupBy(key).agg(*masks).select(key, groups.alias("groups"))

@@ -176,11 +176,10 @@ def _diagnoses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def comorbidity_flags_per_person(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per person, the sorted comorbidity groups of any of their diagnoses."""
     dx = _diagnoses(spark, tables_dir).select("personaid", "code")  # matched before any shuffle, as few codes have a group
-    matched = codes.comorbidity_matches(dx, read_table(spark, tables_dir, "comorbidity_codes"))
-    pairs = matched.select("personaid", "grp").distinct()
-    return pairs.groupBy("personaid").agg(F.sort_array(F.collect_list("grp")).alias("groups")).select(
-        "personaid", "groups", F.size("groups").alias("n_groups")
-    )
+    prefixes = read_table(spark, tables_dir, "comorbidity_codes")
+    names = prefixes.agg(F.sort_array(F.collect_set("grp"))).first()[0]  # as few as the lookup has groups
+    held = codes.groups_held(codes.comorbidity_matches(dx, prefixes), "personaid", names)
+    return held.select("personaid", "groups", F.size("groups").alias("n_groups"))
 
 
 COMORBIDITY_PREVALENCE_BY_YEAR_SQL = f"""

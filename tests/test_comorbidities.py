@@ -8,6 +8,7 @@ from itertools import permutations
 
 import pytest
 
+from registry_lake.operators.codes import groups_held
 from registry_lake.queries import codes
 
 PREFIXES = [("E11", "diabetes"), ("E112", "renal"), ("N18", "renal"), ("I50", "heart"), ("C", "cancer"), ("B2", "unseen")]
@@ -53,6 +54,24 @@ def test_progression_reads_the_starts_once(spark, tables):
     assert len(re.findall(r"Relation \[personaid", plan)) == 1
 
 
+def test_groups_of_a_person_need_one_shuffle(spark, tables):
+    folder, rows = tables
+    expected: dict[str, set[str]] = {}
+    for person, _, group in matches(rows):
+        expected.setdefault(person, set()).add(group)
+    found = codes.comorbidity_flags_per_person(spark, folder)
+    assert sorted(map(tuple, found.collect())) == sorted((p, sorted(groups), len(groups)) for p, groups in expected.items())
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert len(re.findall(r"hashpartitioning\(personaid", plan)) == 1
+
+
+def test_many_groups_and_rows_without_one(spark):
+    names = sorted(f"g{i}" for i in range(130))
+    rows = [("all", n) for n in names] + [("all", None), ("none", None), (None, "g7"), ("ends", names[62]), ("ends", names[63]), ("ends", names[129])]
+    found = groups_held(spark.createDataFrame(rows, "id string, grp string"), "id", names)
+    assert {r["id"]: r["groups"] for r in found.collect()} == {"all": names, "none": [], None: ["g7"], "ends": [names[62], names[63], names[129]]}
+
+
 def test_without_comorbidity_codes_nothing_is_found(spark, tables, tmp_path):
     spark.read.parquet(f"{tables[0]}/encounters.parquet").write.parquet(f"{tmp_path}/encounters.parquet")
     spark.createDataFrame([], "prefix string, grp string").write.parquet(f"{tmp_path}/comorbidity_codes.parquet")
